@@ -1,0 +1,23 @@
+"""Join helpers that broadcast a side only after checking how big it is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows we broadcast on our own initiative. Dimension tables
+# here (routes, vocabularies, the aircraft registry, airlines) stay far below
+# it; anything larger is left to the planner and to adaptive execution, which
+# still converts a join to a broadcast when the shuffled side proves small.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``small`` with a broadcast hint if it has at most ``limit`` rows.
+
+    The row count is taken with a bounded scan (``limit(limit + 1)``), so a
+    side that turns out to be large costs no more than ``limit`` rows of work
+    before the join falls back to a shuffle join.
+    """
+    rows = small.limit(limit + 1).count()
+    return F.broadcast(small) if rows <= limit else small
