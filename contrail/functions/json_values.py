@@ -26,13 +26,15 @@ def is_json(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False)) & text.isNotNull()
 
 
-def _path(key: str) -> str:
-    return "$." + key if key.replace("_", "").isalnum() else "$['" + key + "']"
+def _path(key: str | tuple[str, ...]) -> str:
+    """JSON path of a key, or of a tuple of nested keys."""
+    keys = (key,) if isinstance(key, str) else key
+    return "$" + "".join(f"['{k}']" for k in keys)
 
 
 def json_kind(obj: Column, key: str) -> Column:
     """Variant type name of ``key``: STRING, BIGINT, DECIMAL(p,s), VOID (JSON null) ...; null if absent."""
-    return F.schema_of_variant(F.variant_get(obj, _path(key)))
+    return F.schema_of_variant(F.variant_get(obj, _path(key), "variant"))
 
 
 def json_string(obj: Column, key: str) -> Column:

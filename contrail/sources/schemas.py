@@ -8,7 +8,7 @@ from pyspark.sql.types import (BinaryType, DateType, DoubleType, IntegerType, Lo
                                StringType, StructField, StructType, TimestampType)
 
 
-def _struct(spec: str) -> StructType:
+def struct_of(spec: str) -> StructType:
     types = {"int": IntegerType(), "bigint": LongType(), "string": StringType(),
              "double": DoubleType(), "date": DateType(), "timestamp": TimestampType(),
              "binary": BinaryType()}
@@ -19,45 +19,45 @@ def _struct(spec: str) -> StructType:
     return StructType(fields)
 
 
-FLIGHT_HISTORY = _struct(
+FLIGHT_HISTORY = struct_of(
     "Year int, Month int, DayofMonth int, DayOfWeek int, FlightDate string, Carrier string, "
     "TailNum string, FlightNum string, Origin string, Dest string, Distance double, "
     "AirTime double, DepDelay double, ArrDelay double, CRSDepTime string, CRSArrTime string, "
     "DepTime string, ArrTime string, WeatherDelay double")
 FLIGHT_COLUMNS = FLIGHT_HISTORY.fieldNames()
 
-TEXT_LINES = _struct("line_no bigint, value string")
+TEXT_LINES = struct_of("line_no bigint, value string")
 
-AIRPLANES = _struct(
+AIRPLANES = struct_of(
     "TailNum string, Owner string, OwnerState string, Manufacturer string, Model string, "
     "ManufacturerYear string, SerialNumber string, EngineManufacturer string, EngineModel string")
 AIRPLANE_COLUMNS = AIRPLANES.fieldNames()
 
-AIRLINES = _struct("CarrierCode string, Name string, url string, domain string, logo_url string, summary string")
+AIRLINES = struct_of("CarrierCode string, Name string, url string, domain string, logo_url string, summary string")
 
-REQUEST_FORMS = _struct(
+REQUEST_FORMS = struct_of(
     "form_id bigint, received_at timestamp, channel string, Carrier string, Origin string, "
     "Dest string, FlightNum string, FlightDate string, DepDelay string")
 
-QUEUED_REQUESTS = _struct(
+QUEUED_REQUESTS = struct_of(
     "_id string, Carrier string, DayOfMonth int, DayOfWeek int, DayOfYear int, DepDelay double, "
     "Dest string, Distance double, FlightDate string, FlightNum string, Origin string, Timestamp string")
 
 # A broker topic as read from Kafka: the seven columns of the Kafka source.
-TOPIC_MESSAGES = _struct(
+TOPIC_MESSAGES = struct_of(
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int")
 
-CLIENT_WAITS = _struct("wait_id bigint, UUID string, session_id string, mode string, at timestamp")
+CLIENT_WAITS = struct_of("wait_id bigint, UUID string, session_id string, mode string, at timestamp")
 
 # Parsed rows of the training-feature export.
-FEATURES = _struct(
+FEATURES = struct_of(
     "line_no bigint, ArrDelay double, CRSArrTime timestamp, CRSDepTime timestamp, Carrier string, "
     "DayOfMonth int, DayOfWeek int, DayOfYear int, DepDelay double, Dest string, Distance double, "
     "FlightDate date, FlightNum string, Origin string")
 
 # A typed batch request as stored in a day bucket.
-DAY_REQUESTS = _struct(
+DAY_REQUESTS = struct_of(
     "_id string, Carrier string, DayOfMonth int, DayOfWeek int, DayOfYear int, DepDelay double, "
     "Dest string, Distance double, FlightDate date, FlightNum string, Origin string, Timestamp timestamp")
 
@@ -65,12 +65,14 @@ DAY_RESULTS = StructType(DAY_REQUESTS.fields + [StructField("Route", StringType(
                                                  StructField("Prediction", DoubleType())])
 
 # The keyed response table (one row per request id).
-RESPONSES = _struct(
+RESPONSES = struct_of(
     "uuid string, origin string, dayofweek int, dayofmonth int, dayofyear int, dest string, "
     "depdelay double, timestamp string, flightdate string, carrier string, distance double, "
     "route string, prediction double")
 
-DISTANCES = _struct("origin string, dest string, distance double")
+DISTANCES = struct_of("origin string, dest string, distance double")
+# Stored form of the keyed distance table: the line each row came from is kept.
+DISTANCE_TABLE = struct_of("origin string, dest string, distance double, line_no bigint")
 
 TABLE_SCHEMAS = {
     "flight_history": FLIGHT_HISTORY,
