@@ -65,5 +65,5 @@ def non_empty_string(obj: Column, key: str) -> Column:
 
 
 def message_text(value: Column) -> Column:
-    """UTF-8 text of a binary message value; invalid bytes become U+FFFD."""
-    return F.decode(value, "UTF-8")
+    """UTF-8 text of a binary message value; invalid byte sequences become U+FFFD."""
+    return F.make_valid_utf8(value.cast("string"))
