@@ -54,7 +54,8 @@ def scorable_requests(topic: DataFrame) -> DataFrame:
     obj = F.col("obj")
     day = parse_flight_date(json_string(obj, "FlightDate"))
     typed = valid.select(
-        "partition", "offset", "timestamp",
+        F.col("timestamp").alias("broker_time"), F.col("partition").alias("broker_partition"),
+        F.col("offset").alias("broker_offset"),
         json_string(obj, "UUID").alias("UUID"), json_string(obj, "Carrier").alias("Carrier"),
         json_string(obj, "Origin").alias("Origin"), json_string(obj, "Dest").alias("Dest"),
         json_string(obj, "FlightNum").alias("FlightNum"),
@@ -63,15 +64,15 @@ def scorable_requests(topic: DataFrame) -> DataFrame:
     return typed.withColumns(calendar_fields(F.col("FlightDate")))
 
 
-def response_record(scored: DataFrame) -> DataFrame:
-    """The stored response: 13 lower-case columns, date and time as text."""
+def response_record(scored: DataFrame, *extra: str) -> DataFrame:
+    """The stored response: 13 lower-case columns, date and time as text (plus ``extra`` columns)."""
     return scored.select(
         F.col("UUID").alias("uuid"), F.col("Origin").alias("origin"), F.col("DayOfWeek").alias("dayofweek"),
         F.col("DayOfMonth").alias("dayofmonth"), F.col("DayOfYear").alias("dayofyear"),
         F.col("Dest").alias("dest"), F.col("DepDelay").alias("depdelay"), F.col("Timestamp").alias("timestamp"),
         F.date_format("FlightDate", "yyyy-MM-dd").alias("flightdate"), F.col("Carrier").alias("carrier"),
         F.col("Distance").alias("distance"), route(F.col("Origin"), F.col("Dest")).alias("route"),
-        F.col("Prediction").alias("prediction"))
+        F.col("Prediction").alias("prediction"), *extra)
 
 
 def response_fields(topic: DataFrame) -> DataFrame:

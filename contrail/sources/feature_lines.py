@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.calendar import utc_date
 from contrail.functions.json_values import json_double, json_int, json_string, parse_object
 
 
-def utc_date(instant: Column) -> Column:
-    """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))
-
-
 def _instant(obj: Column, key: str) -> Column:
     text = json_string(obj, key)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T"), text.try_cast("timestamp"))
