@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.delays import delay_class
+from contrail.sources.tables import spread
 from contrail.model.vocabulary import apply_indexers, category_vocabularies, indexer_from_vocabularies, with_route
 
 NUMERIC_FEATURES = ["DepDelay", "Distance", "DayOfMonth", "DayOfWeek", "DayOfYear"]
@@ -47,6 +48,7 @@ def fit_classifier(training: DataFrame, seed: int = TRAINING_SEED, num_trees: in
     ``maxBins`` is set one above the largest vocabulary (plus its unseen
     index), the least the forest accepts for categorical features.
     """
+    training = spread(training).persist()
     routed = SQLTransformer(statement=ROUTE_STAGE_SQL)
     vocab = category_vocabularies(with_route(training))
     indexers = indexer_from_vocabularies(vocab)
@@ -57,6 +59,7 @@ def fit_classifier(training: DataFrame, seed: int = TRAINING_SEED, num_trees: in
                                     maxBins=max(32, largest + 1), maxMemoryInMB=MAX_MEMORY_MB, seed=seed)
     prepared = assembler.transform(apply_indexers(indexers, routed.transform(training)))
     fitted = forest.fit(prepared)
+    training.unpersist()
     return PipelineModel(stages=[routed, *indexers, assembler, fitted])
 
 

@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.sources.tables import spread
+
 CATEGORICAL = ["Origin", "Dest", "FlightNum"]
 NUMERIC = ["Distance", "DayOfYear", "DayOfMonth", "DayOfWeek"]
 
@@ -30,7 +32,10 @@ def fit_regressor(training: DataFrame) -> PipelineModel:
         LinearRegression(featuresCol="regression_features", labelCol="ArrDelay",
                          predictionCol="PredictedArrDelay", maxIter=100),
     ]
-    return Pipeline(stages=stages).fit(training)
+    training = spread(training).persist()
+    model = Pipeline(stages=stages).fit(training)
+    training.unpersist()
+    return model
 
 
 def predict_delay(model: PipelineModel, requests: DataFrame) -> DataFrame:

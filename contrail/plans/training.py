@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.calendar import calendar_fields, parse_flight_date
-from contrail.functions.delays import delay_class
 from contrail.functions.sampling import key_hash_sample
 from contrail.model import classifier as clf
 from contrail.model import regressor as reg

@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.calendar import utc_date
-from contrail.functions.json_values import json_double, json_int, json_string, parse_object
+from contrail.functions.json_values import parse_object
+from contrail.sources.schemas import struct_of
 
-
-def _instant(obj: Column, key: str) -> Column:
-    text = json_string(obj, key)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T"), text.try_cast("timestamp"))
+# Field types as written in the export. Numbers and integers are read by the
+# JSON reader, which leaves a field null when its token has another type
+# (a number written as a string, a fraction where an integer is expected).
+EXPORT_FIELDS = struct_of(
+    "ArrDelay double, CRSArrTime string, CRSDepTime string, Carrier string, DayOfMonth int, DayOfWeek int, "
+    "DayOfYear int, DepDelay double, Dest string, Distance double, FlightDate string, FlightNum string, "
+    "Origin string")
+TEXT_FIELDS = [f.name for f in EXPORT_FIELDS.fields if f.dataType.simpleString() == "string"]
+# The same text fields read as numbers: a value found here was a JSON number, not a string.
+NUMBER_PROBE = struct_of(", ".join(f"{name} double" for name in TEXT_FIELDS))
 
 
 def decode_feature_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows of the feature export, one per readable line.
+    """Typed rows of the feature export, one per line that is a JSON object.
 
     Lines that are blank or not a JSON object are dropped (see
-    :func:`skipped_feature_lines`). Numbers, strings and integers are read with
-    their JSON type checked, so a value of another type is null in that column
+    :func:`skipped_feature_lines`). Each line is parsed once into a typed
+    struct; a value of another type than its field's is null in that column
     only. ``CRSDepTime``/``CRSArrTime`` are offset instants; ``FlightDate`` is an
     offset instant turned into its UTC date.
     """
-    parsed = lines.select("line_no", parse_object(F.col("value")).alias("j")).where(F.col("j").isNotNull())
-    j = F.col("j")
+    value = F.col("value")
+    parsed = (lines.where(parse_object(value).isNotNull())
+              .select("line_no", F.from_json(value, EXPORT_FIELDS).alias("s"),
+                      F.from_json(value, NUMBER_PROBE).alias("n")))
+
+    def text(name):
+        return F.when(F.col(f"n.{name}").isNull(), F.col(f"s.{name}"))
+
+    def instant(name):
+        raw = text(name)
+        return F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T"), raw.try_cast("timestamp"))
+
     return parsed.select(
-        "line_no",
-        json_double(j, "ArrDelay").alias("ArrDelay"),
-        _instant(j, "CRSArrTime").alias("CRSArrTime"),
-        _instant(j, "CRSDepTime").alias("CRSDepTime"),
-        json_string(j, "Carrier").alias("Carrier"),
-        json_int(j, "DayOfMonth").alias("DayOfMonth"),
-        json_int(j, "DayOfWeek").alias("DayOfWeek"),
-        json_int(j, "DayOfYear").alias("DayOfYear"),
-        json_double(j, "DepDelay").alias("DepDelay"),
-        json_string(j, "Dest").alias("Dest"),
-        json_double(j, "Distance").alias("Distance"),
-        utc_date(_instant(j, "FlightDate")).alias("FlightDate"),
-        json_string(j, "FlightNum").alias("FlightNum"),
-        json_string(j, "Origin").alias("Origin"))
+        "line_no", F.col("s.ArrDelay").alias("ArrDelay"), instant("CRSArrTime").alias("CRSArrTime"),
+        instant("CRSDepTime").alias("CRSDepTime"), text("Carrier").alias("Carrier"),
+        F.col("s.DayOfMonth").alias("DayOfMonth"), F.col("s.DayOfWeek").alias("DayOfWeek"),
+        F.col("s.DayOfYear").alias("DayOfYear"), F.col("s.DepDelay").alias("DepDelay"),
+        text("Dest").alias("Dest"), F.col("s.Distance").alias("Distance"),
+        utc_date(instant("FlightDate")).alias("FlightDate"), text("FlightNum").alias("FlightNum"),
+        text("Origin").alias("Origin"))
 
 
 def skipped_feature_lines(lines: DataFrame) -> DataFrame:

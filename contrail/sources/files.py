@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of a file or folder."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def fingerprint(spark: SparkSession, path: str, *extra: object) -> str:
     """A short key naming a file or folder's current content (sizes and times)."""
     fs, p = _fs_path(spark, path)

@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import table_path, use_utc
+from contrail.sources.files import content_bytes
 from contrail.sources.schemas import TABLE_SCHEMAS
 
+# Tables at least this large are spread over all cores when the scan would
+# give fewer partitions than that (a single file with one row group is read
+# by one task). Large tables made of many files already have enough splits.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a frame that has fewer partitions than the cluster has cores."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     use_utc(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spread(df) if content_bytes(spark, path) >= SPREAD_MIN_BYTES else df
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
