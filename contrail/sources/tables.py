@@ -12,6 +12,8 @@ from contrail.sources.schemas import TABLE_SCHEMAS
 # give fewer partitions than that (a single file with one row group is read
 # by one task). Large tables made of many files already have enough splits.
 SPREAD_MIN_BYTES = 1 << 20
+# Tables of JSON text: decoding dominates their cost, so they are always spread.
+TEXT_TABLES = {"feature_lines", "distance_lines", "request_messages", "response_messages"}
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -25,7 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     path = table_path(data_dir, name)
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spread(df) if content_bytes(spark, path) >= SPREAD_MIN_BYTES else df
+    if name in TEXT_TABLES or content_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        return spread(df)
+    return df
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
