@@ -15,6 +15,7 @@ from contrail.functions.delays import class_label, delay_class
 from contrail.functions.json_values import (is_json, json_double, json_int, json_string, message_text,
                                             non_empty_string, parse_object)
 from contrail.model.vocabulary import route
+from contrail.operators.sequences import last_value_asof
 
 REJECT_REASONS = ["not_object", "missing_uuid", "bad_number", "bad_code", "bad_date"]
 
@@ -195,24 +196,26 @@ def poll_request_status(waits: DataFrame, responses: DataFrame) -> DataFrame:
 
     An as-of join: polls and responses of one UUID are merged in time order
     (a response at the poll's instant counts) and each poll takes the last
-    response before it, so no poll-response pairs are ever formed.
+    response at or before it, so no poll-response pairs are ever formed. The
+    scan is bucketed in time, so a UUID with a huge number of polls or
+    responses is spread over many tasks.
     """
+    answer_type = "struct<timestamp:timestamp,partition:int,offset:bigint,Prediction:double>"
     polls = waits.where(F.col("mode") == "poll").select(
         "wait_id", "UUID", F.col("at").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("struct<timestamp:timestamp,partition:int,offset:bigint,Prediction:double>").alias("resp"))
+        F.lit(None).cast("int").alias("p"), F.lit(None).cast("bigint").alias("o"),
+        F.lit(None).cast(answer_type).alias("resp"))
     answers = response_ids(responses).select(
         F.lit(None).cast("bigint").alias("wait_id"), "UUID", F.col("timestamp").alias("t"), F.lit(0).alias("kind"),
+        F.col("partition").alias("p"), F.col("offset").alias("o"),
         F.struct("timestamp", "partition", "offset", "Prediction").alias("resp"))
     merged = polls.unionByName(answers)
-    upto = (Window.partitionBy("UUID").orderBy("t", "kind", F.col("resp.partition"), F.col("resp.offset"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = merged.withColumn("answer", F.last("resp", ignorenulls=True).over(upto))
+    latest = last_value_asof(merged, ["UUID"], ["t", "kind", "p", "o"], F.col("resp"), "answer")
     answered = F.col("answer").isNotNull() & F.col("UUID").isNotNull()
-    prediction = F.when(answered, F.col("answer.Prediction"))
     return (latest.where(F.col("kind") == 1)
             .select("wait_id", "UUID", F.col("t").alias("at"),
                     F.when(answered, F.lit("OK")).otherwise(F.lit("WAIT")).alias("status"),
-                    prediction.alias("prediction"),
+                    F.when(answered, F.col("answer.Prediction")).alias("prediction"),
                     F.when(answered, class_label(F.col("answer.Prediction"))).alias("label")))
 
 
