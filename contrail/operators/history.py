@@ -300,3 +300,14 @@ def route_distances(flights: DataFrame) -> DataFrame:
     """Mean distance of every directed airport pair flown (nulls ignored)."""
     return (flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
             .groupBy("Origin", "Dest").agg(F.avg("Distance").alias("Distance")))
+
+
+def sort_routes(distances: DataFrame, descending: bool = False) -> DataFrame:
+    """Routes by distance (ascending or descending), airport pair as tie-break."""
+    by = F.col("Distance").desc_nulls_last() if descending else F.col("Distance").asc_nulls_first()
+    return distances.orderBy(by, "Origin", "Dest")
+
+
+def distinct_routes(routes: DataFrame) -> DataFrame:
+    """Drop repeated route rows, e.g. after appending the same distance file twice."""
+    return routes.distinct()

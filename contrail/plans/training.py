@@ -20,6 +20,7 @@ from contrail.model import regressor as reg
 from contrail.model.vocabulary import category_vocabularies as build_vocabularies
 from contrail.model.vocabulary import apply_indexers, indexer_from_vocabularies, with_route
 from contrail.operators import features as feats
+from contrail.plans.exports import FEATURE_EXPORT, read_json_export
 from contrail.session import table_path, use_utc, work_root
 from contrail.sources.feature_lines import decode_feature_lines, skipped_feature_lines
 from contrail.sources.files import fingerprint, path_exists, write_marker
@@ -112,6 +113,21 @@ def train_classifier(spark: SparkSession, data_dir: str) -> TrainingReport:
                           clf.class_counts(scored), clf.accuracy(scored))
 
 
+def train_from_export(spark: SparkSession, export_path: str, model_dir: str) -> TrainingReport:
+    """Fit the classifier on a feature export written by the extraction job and save it.
+
+    The export is read with its declared schema (absent fields are null); the
+    model replaces any previous one at ``model_dir``.
+    """
+    rows = read_json_export(spark, export_path, FEATURE_EXPORT).withColumn("line_no", F.monotonically_increasing_id())
+    training = clf.training_rows(rows)
+    model = clf.fit_classifier(training)
+    model.write().overwrite().save(model_dir)
+    scored = clf.score(model, training)
+    return TrainingReport(model, model_dir, feats.feature_null_profile(rows), clf.class_counts(scored),
+                          clf.accuracy(scored))
+
+
 def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: training rows labelled with it and training rows predicted as it."""
     return train_classifier(spark, data_dir).class_counts

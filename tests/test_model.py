@@ -117,3 +117,15 @@ def test_regressor_laws(spark, mid_dir):
     stats = scored.agg(F.sqrt(F.avg((F.col("PredictedArrDelay") - F.col("ArrDelay")) ** 2)).alias("rmse"),
                        F.stddev_pop("ArrDelay").alias("sd")).first()
     assert stats.rmse <= stats.sd
+
+
+def test_train_from_written_export(spark, data_root, tmp_path):
+    from contrail.plans import exports
+    small = f"{data_root}/sf0.001"
+    export = str(tmp_path / "features")
+    exports.export_training_features(spark, small, export)
+    report = training.train_from_export(spark, export, str(tmp_path / "model"))
+    counts = report.class_counts.collect()
+    assert sum(r.label_rows for r in counts) == sum(r.predicted_rows for r in counts) > 0
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert len(reloaded.stages) == len(report.model.stages)
