@@ -7,6 +7,7 @@ from contrail.sources.connectors import Store, append_collection, read_collectio
 
 def test_collection_round_trip_with_pushed_predicate(spark, tmp_path):
     store = Store(format="parquet", path=str(tmp_path / "collection"))
+    # Documents are made up for the test.
     rows = spark.createDataFrame([("a", "2025-01-01T10:00:00"), ("b", "2025-01-02T00:00:00")], "_id string, Timestamp string")
     append_collection(rows, store)
     append_collection(rows.where(F.col("_id") == "b"), store)

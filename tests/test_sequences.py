@@ -32,6 +32,7 @@ def test_bucketed_scan_equals_plain_window(spark):
 
 
 def test_duplicate_forms_brute_force(spark):
+    # Submissions are generated at random for the test.
     from contrail.operators.requests import duplicate_form_submissions
     rnd = random.Random(7)
     base = dt.datetime(2025, 1, 1)
