@@ -224,6 +224,28 @@ def rolling_route_delay_7d(flights: DataFrame) -> DataFrame:
         (F.sum("total").over(trailing) / F.sum("n").over(trailing)).alias("mean_arr_delay"))
 
 
+def route_on_time_trend(flights: DataFrame) -> DataFrame:
+    """Per route, the on-time arrival share overall and in its first and last month with arrivals.
+
+    ``change`` (last month's share minus the first month's) tells routes that
+    got worse from routes that improved. Rows are first reduced to one per
+    route-month, so the per-route step sees at most one row per month.
+    """
+    arr = F.col("ArrDelay")
+    monthly = (flights.where(arr.isNotNull())
+               .groupBy("Origin", "Dest", "Year", "Month")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(arr < 15).alias("on_time"))
+               .withColumn("m", F.col("Year") * 12 + F.col("Month") - 1)
+               .withColumn("share", F.col("on_time") / F.col("n")))
+    trend = monthly.groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("n").alias("arrived"),
+        (F.sum("on_time") / F.sum("n")).alias("on_time_share"),
+        F.min_by("share", "m").alias("first_month_share"),
+        F.max_by("share", "m").alias("last_month_share"))
+    return trend.withColumn("change", F.col("last_month_share") - F.col("first_month_share"))
+
+
 def route_month_over_month(flights: DataFrame) -> DataFrame:
     """Each route's monthly mean arrival delay beside the previous calendar month's."""
     monthly = (flights.where(F.col("ArrDelay").isNotNull())
@@ -239,27 +261,53 @@ def route_month_over_month(flights: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- airplanes
 
-def tail_rotations(flights: DataFrame) -> DataFrame:
-    """Each airplane's legs per day in departure order, with the previous leg.
+def _tail_legs(flights: DataFrame) -> DataFrame:
+    """Legs of each airplane-day in scheduled departure order, with the previous leg attached.
 
     The window is partitioned by (TailNum, FlightDate): a partition holds one
     airplane-day, which stays small however large the history grows.
     """
-    dep_min = clock_minutes(F.col("CRSDepTime"))
     legs = (flights.where(F.col("TailNum").isNotNull())
-            .withColumn("dep_min", dep_min).where(F.col("dep_min").isNotNull())
+            .withColumn("dep_min", clock_minutes(F.col("CRSDepTime"))).where(F.col("dep_min").isNotNull())
             .withColumn("arr_min", clock_minutes(F.col("CRSArrTime"))))
     rest = [c for c in FLIGHT_COLUMNS if c not in ("TailNum", "FlightDate", "Origin", "Dest", "FlightNum", "Carrier")]
     order = [F.col(c).asc_nulls_first() for c in ["dep_min", "Origin", "Dest", "FlightNum", "Carrier"] + rest]
     day = Window.partitionBy("TailNum", "FlightDate").orderBy(*order)
     return legs.select(
-        "TailNum", "FlightDate", F.row_number().over(day).cast("int").alias("leg_no"),
-        "Carrier", "FlightNum", "Origin", "Dest", "CRSDepTime", "ArrDelay",
+        "*", F.row_number().over(day).cast("int").alias("leg_no"),
         F.lag("Dest").over(day).alias("prev_dest"),
         F.lag("ArrDelay").over(day).alias("prev_arr_delay"),
         (F.col("dep_min") - F.lag("arr_min").over(day)).cast("int").alias("turnaround_minutes"))
 
 
+def tail_rotations(flights: DataFrame) -> DataFrame:
+    """Each airplane's legs per day in departure order, with the previous leg's
+    destination, arrival delay and scheduled turnaround."""
+    return _tail_legs(flights).select(
+        "TailNum", "FlightDate", "leg_no", "Carrier", "FlightNum", "Origin", "Dest", "CRSDepTime", "ArrDelay",
+        "prev_dest", "prev_arr_delay", "turnaround_minutes")
+
+
+def tail_delay_propagation(flights: DataFrame, late_minutes: float = 15.0) -> DataFrame:
+    """How often a late inbound leg makes the airplane's next departure late, per carrier.
+
+    Legs with a previous leg the same day and both delays known count.
+    ``late_inbound`` legs follow a previous arrival at least ``late_minutes``
+    late; ``propagated`` of those also depart at least ``late_minutes`` late.
+    """
+    legs = _tail_legs(flights).where(F.col("prev_arr_delay").isNotNull() & F.col("DepDelay").isNotNull())
+    inbound_late = F.col("prev_arr_delay") >= late_minutes
+    return legs.groupBy("Carrier").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if(inbound_late).alias("late_inbound"),
+        F.count_if(inbound_late & (F.col("DepDelay") >= late_minutes)).alias("propagated"),
+        F.avg(F.when(inbound_late, F.col("DepDelay"))).alias("mean_dep_delay_after_late"),
+        F.avg(F.when(~inbound_late, F.col("DepDelay"))).alias("mean_dep_delay_after_on_time"),
+        F.avg("turnaround_minutes").alias("mean_turnaround_minutes"),
+    ).withColumn("propagation_share",
+                 F.when(F.col("late_inbound") > 0, F.col("propagated") / F.col("late_inbound")))
+
+
 def tail_utilization(flights: DataFrame) -> DataFrame:
     """Legs, days flown, air time, first/last date and carriers per airplane.
 

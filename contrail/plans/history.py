@@ -100,3 +100,13 @@ def airport_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance of every directed airport pair flown."""
     return ops.route_distances(flights(spark, data_dir))
+
+
+def tail_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a late inbound leg delays the airplane's next departure, per carrier."""
+    return ops.tail_delay_propagation(flights(spark, data_dir))
+
+
+def route_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time share per route and its trend."""
+    return ops.route_on_time_trend(flights(spark, data_dir))

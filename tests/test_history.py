@@ -9,7 +9,7 @@ QUERIES = ["monthly_flight_totals", "flights_per_airplane", "airplanes_per_carri
            "carrier_monthly_on_time", "carrier_monthly_rank", "route_delay_summary",
            "airport_hourly_delay", "route_class_mix", "distance_band_delay",
            "rolling_route_delay_7d", "route_month_over_month", "tail_rotations",
-           "tail_utilization", "airport_connectivity"]
+           "tail_utilization", "airport_connectivity", "tail_delay_propagation", "route_on_time_trend"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
