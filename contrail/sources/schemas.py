@@ -4,14 +4,22 @@ Reading with a declared schema skips inference, keeps types stable across
 files, and lets the Parquet reader prune columns and push filters down.
 """
 
-from pyspark.sql.types import (BinaryType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame with the given columns, built inside the JVM."""
+    schema = struct_of(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def struct_of(spec: str) -> StructType:
     types = {"int": IntegerType(), "bigint": LongType(), "string": StringType(),
              "double": DoubleType(), "date": DateType(), "timestamp": TimestampType(),
-             "binary": BinaryType()}
+             "binary": BinaryType(), "boolean": BooleanType()}
     fields = []
     for item in spec.split(","):
         name, kind = item.split()
