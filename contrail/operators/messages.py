@@ -12,35 +12,74 @@ from pyspark.sql import functions as F
 
 from contrail.functions.calendar import calendar_fields, parse_flight_date
 from contrail.functions.delays import class_label, delay_class
-from contrail.functions.json_values import (is_json, json_double, json_int, json_string, message_text,
-                                            non_empty_string, parse_object)
+from contrail.functions.json_values import is_json, message_text, parse_object
 from contrail.model.vocabulary import route
 from contrail.operators.sequences import last_value_asof
+from contrail.sources.schemas import struct_of
 
 REJECT_REASONS = ["not_object", "missing_uuid", "bad_number", "bad_code", "bad_date"]
 
+# Keys of request and response messages with their JSON types. The JSON reader
+# leaves a field null when its token has another type (a number written as a
+# string, a fraction where an integer is expected); non-numeric tokens such as
+# "NaN" are not numbers.
+MESSAGE_FIELDS = struct_of(
+    "UUID string, Carrier string, Origin string, Dest string, FlightNum string, FlightDate string, "
+    "Timestamp string, Route string, DepDelay double, Distance double, Prediction double, "
+    "DayOfWeek int, DayOfMonth int, DayOfYear int")
+_TEXT_KEYS = [f.name for f in MESSAGE_FIELDS.fields if f.dataType.simpleString() == "string"]
+# The text keys read as numbers: a value found here was a JSON number, not a string.
+_NUMBER_PROBE = struct_of(", ".join(f"{k} double" for k in _TEXT_KEYS))
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+
 
 def with_text(topic: DataFrame) -> DataFrame:
-    """Add ``text`` (the value as UTF-8) and ``obj`` (the parsed object, or null)."""
+    """Add ``text`` (the value as UTF-8), ``obj`` (the object, null unless the text is a JSON
+    object) and the typed fields read by :func:`text`, :func:`number` and :func:`integer`."""
     text = message_text(F.col("value"))
-    return topic.withColumn("text", text).withColumn("obj", parse_object(F.col("text")))
+    decoded = F.struct(text.alias("text"), parse_object(text).alias("obj"),
+                       F.from_json(text, MESSAGE_FIELDS, _JSON_OPTIONS).alias("fields"),
+                       F.from_json(text, _NUMBER_PROBE, _JSON_OPTIONS).alias("numbers"))
+    # Expanding a one-element array makes the decoding one step of its own: the
+    # text is parsed once per message, and filters on the decoded fields are not
+    # pushed below it (which would parse the text again for every field they use).
+    return topic.select("*", F.inline(F.array(decoded)))
+
+
+def text(key: str) -> Column:
+    """The key's value if the message is an object and the value a JSON string, else null."""
+    return F.when(F.col("obj").isNotNull() & F.col(f"numbers.{key}").isNull(), F.col(f"fields.{key}"))
+
+
+def nonempty(key: str) -> Column:
+    """The key's value if it is a non-empty JSON string, else null."""
+    value = text(key)
+    return F.when(F.length(value) > 0, value)
 
 
-def reject_reason(obj: Column) -> Column:
-    """First reason a request message cannot be scored, null when it can."""
-    bad_code = (non_empty_string(obj, "Carrier").isNull() | non_empty_string(obj, "Origin").isNull()
-                | non_empty_string(obj, "Dest").isNull())
-    return (F.when(obj.isNull(), F.lit("not_object"))
-            .when(non_empty_string(obj, "UUID").isNull(), F.lit("missing_uuid"))
-            .when(json_double(obj, "DepDelay").isNull() | json_double(obj, "Distance").isNull(), F.lit("bad_number"))
+def number(key: str) -> Column:
+    """The key's value as a double if it is a JSON number, else null."""
+    return F.when(F.col("obj").isNotNull(), F.col(f"fields.{key}"))
+
+
+def integer(key: str) -> Column:
+    """The key's value if it is a JSON integer that fits an int, else null."""
+    return F.when(F.col("obj").isNotNull(), F.col(f"fields.{key}"))
+
+
+def reject_reason() -> Column:
+    """First reason a decoded request message cannot be scored, null when it can."""
+    bad_code = nonempty("Carrier").isNull() | nonempty("Origin").isNull() | nonempty("Dest").isNull()
+    return (F.when(F.col("obj").isNull(), F.lit("not_object"))
+            .when(nonempty("UUID").isNull(), F.lit("missing_uuid"))
+            .when(number("DepDelay").isNull() | number("Distance").isNull(), F.lit("bad_number"))
             .when(bad_code, F.lit("bad_code"))
-            .when(parse_flight_date(json_string(obj, "FlightDate")).isNull(), F.lit("bad_date")))
+            .when(parse_flight_date(text("FlightDate")).isNull(), F.lit("bad_date")))
 
 
 def request_messages(topic: DataFrame) -> DataFrame:
-    """Every request message with its text, parsed object and reject reason (null if valid)."""
-    decoded = with_text(topic)
-    return decoded.withColumn("reason", reject_reason(F.col("obj")))
+    """Every request message with its text, parsed fields and reject reason (null if valid)."""
+    return with_text(topic).withColumn("reason", reject_reason())
 
 
 def quarantine(topic: DataFrame) -> DataFrame:
@@ -52,16 +91,15 @@ def quarantine(topic: DataFrame) -> DataFrame:
 def scorable_requests(topic: DataFrame) -> DataFrame:
     """Valid request messages as typed requests; incoming DayOf fields are ignored."""
     valid = request_messages(topic).where(F.col("reason").isNull())
-    obj = F.col("obj")
-    day = parse_flight_date(json_string(obj, "FlightDate"))
+    day = parse_flight_date(text("FlightDate"))
     typed = valid.select(
         F.col("timestamp").alias("broker_time"), F.col("partition").alias("broker_partition"),
         F.col("offset").alias("broker_offset"),
-        json_string(obj, "UUID").alias("UUID"), json_string(obj, "Carrier").alias("Carrier"),
-        json_string(obj, "Origin").alias("Origin"), json_string(obj, "Dest").alias("Dest"),
-        json_string(obj, "FlightNum").alias("FlightNum"),
-        json_double(obj, "DepDelay").alias("DepDelay"), json_double(obj, "Distance").alias("Distance"),
-        day.alias("FlightDate"), json_string(obj, "Timestamp").alias("Timestamp"))
+        text("UUID").alias("UUID"), text("Carrier").alias("Carrier"),
+        text("Origin").alias("Origin"), text("Dest").alias("Dest"),
+        text("FlightNum").alias("FlightNum"),
+        number("DepDelay").alias("DepDelay"), number("Distance").alias("Distance"),
+        day.alias("FlightDate"), text("Timestamp").alias("Timestamp"))
     return typed.withColumns(calendar_fields(F.col("FlightDate")))
 
 
@@ -79,31 +117,29 @@ def response_record(scored: DataFrame, *extra: str) -> DataFrame:
 def response_fields(topic: DataFrame) -> DataFrame:
     """Response messages with a non-empty UUID, typed under lower-case names."""
     decoded = with_text(topic)
-    obj = F.col("obj")
-    return decoded.where(non_empty_string(obj, "UUID").isNotNull()).select(
+    return decoded.where(nonempty("UUID").isNotNull()).select(
         "partition", "offset", "timestamp",
-        json_string(obj, "UUID").alias("uuid"), json_string(obj, "Origin").alias("origin"),
-        json_int(obj, "DayOfWeek").alias("dayofweek"), json_int(obj, "DayOfMonth").alias("dayofmonth"),
-        json_int(obj, "DayOfYear").alias("dayofyear"), json_string(obj, "Dest").alias("dest"),
-        json_double(obj, "DepDelay").alias("depdelay"), json_string(obj, "Timestamp").alias("timestamp_text"),
-        json_string(obj, "FlightDate").alias("flightdate"), json_string(obj, "Carrier").alias("carrier"),
-        json_double(obj, "Distance").alias("distance"), json_string(obj, "Route").alias("route"),
-        json_double(obj, "Prediction").alias("prediction"))
+        text("UUID").alias("uuid"), text("Origin").alias("origin"),
+        integer("DayOfWeek").alias("dayofweek"), integer("DayOfMonth").alias("dayofmonth"),
+        integer("DayOfYear").alias("dayofyear"), text("Dest").alias("dest"),
+        number("DepDelay").alias("depdelay"), text("Timestamp").alias("timestamp_text"),
+        text("FlightDate").alias("flightdate"), text("Carrier").alias("carrier"),
+        number("Distance").alias("distance"), text("Route").alias("route"),
+        number("Prediction").alias("prediction"))
 
 
 def request_ids(topic: DataFrame) -> DataFrame:
     """(UUID, timestamp, partition, offset) of request messages with a non-empty string UUID."""
     decoded = with_text(topic)
-    return decoded.select(non_empty_string(F.col("obj"), "UUID").alias("UUID"), "timestamp", "partition",
+    return decoded.select(nonempty("UUID").alias("UUID"), "timestamp", "partition",
                           "offset").where(F.col("UUID").isNotNull())
 
 
 def response_ids(topic: DataFrame) -> DataFrame:
     """(UUID, timestamp, partition, offset, Prediction) of responses whose UUID is a string."""
     decoded = with_text(topic)
-    obj = F.col("obj")
-    return decoded.select(json_string(obj, "UUID").alias("UUID"), "timestamp", "partition", "offset",
-                          json_double(obj, "Prediction").alias("Prediction")).where(F.col("UUID").isNotNull())
+    return decoded.select(text("UUID").alias("UUID"), "timestamp", "partition", "offset",
+                          number("Prediction").alias("Prediction")).where(F.col("UUID").isNotNull())
 
 
 # ------------------------------------------------------------------ batch analytics
@@ -130,10 +166,9 @@ def replay_topic(topic: DataFrame, target: str, limit: int = 20) -> DataFrame:
 
 def top_requested_routes_daily(requests: DataFrame, top: int = 10) -> DataFrame:
     """Per UTC day, the ``top`` routes with most distinct request UUIDs."""
-    obj = F.col("obj")
     asked = (with_text(requests)
-             .select(F.to_date("timestamp").alias("day"), non_empty_string(obj, "UUID").alias("UUID"),
-                     non_empty_string(obj, "Origin").alias("o"), non_empty_string(obj, "Dest").alias("d"))
+             .select(F.to_date("timestamp").alias("day"), nonempty("UUID").alias("UUID"),
+                     nonempty("Origin").alias("o"), nonempty("Dest").alias("d"))
              .where(F.col("UUID").isNotNull() & F.col("o").isNotNull() & F.col("d").isNotNull())
              .select("day", F.concat("o", F.lit("-"), "d").alias("route"), "UUID"))
     counts = asked.groupBy("day", "route").agg(F.count_distinct("UUID").alias("requests"))
@@ -157,7 +192,7 @@ def request_funnel_daily(forms: DataFrame, requests: DataFrame, responses: DataF
     r = with_text(responses).select(
         F.to_date("timestamp").alias("day"), zero.alias("forms"), zero.alias("realtime_forms"),
         zero.alias("messages"), zero.alias("valid_messages"), F.lit(1).alias("responses"),
-        non_empty_string(F.col("obj"), "UUID").alias("answered"), zero.alias("waits"))
+        nonempty("UUID").alias("answered"), zero.alias("waits"))
     w = waits.select(F.to_date("at").alias("day"), zero.alias("forms"), zero.alias("realtime_forms"),
                      zero.alias("messages"), zero.alias("valid_messages"), zero.alias("responses"),
                      F.lit(None).cast("string").alias("answered"), F.lit(1).alias("waits"))
@@ -175,7 +210,7 @@ def request_feature_drift(training: DataFrame, requests: DataFrame) -> DataFrame
     train = training.where(F.col("DepDelay").isNotNull()).select(
         F.lit("train").alias("side"), delay_class(F.col("DepDelay")).alias("class"))
     asked = with_text(requests).select(
-        F.lit("request").alias("side"), delay_class(json_double(F.col("obj"), "DepDelay")).alias("class")) \
+        F.lit("request").alias("side"), delay_class(number("DepDelay")).alias("class")) \
         .where(F.col("class").isNotNull())
     both = train.unionByName(asked)
     counts = both.agg(*[F.count_if((F.col("side") == s) & (F.col("class") == k)).alias(f"{s}{k}")
