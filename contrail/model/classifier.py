@@ -63,6 +63,16 @@ def fit_classifier(training: DataFrame, seed: int = TRAINING_SEED, num_trees: in
     return PipelineModel(stages=[routed, *indexers, assembler, fitted])
 
 
+def save_classifier(model: PipelineModel, path: str) -> None:
+    """Save the fitted pipeline, replacing any model at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_classifier(path: str) -> PipelineModel:
+    """Load a saved pipeline once; score any number of frames or streams with it."""
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add ``Prediction`` (a class 0.0-3.0) and drop the model's working columns."""
     scored = model.transform(requests)

@@ -79,10 +79,10 @@ def _fit_or_load(spark: SparkSession, data_dir: str, kind: str, fit) -> tuple[Pi
     if folder in _fitted:
         return _fitted[folder], folder
     if path_exists(spark, f"{folder}/_FITTED"):
-        model = PipelineModel.load(folder)
+        model = clf.load_classifier(folder)
     else:
         model = fit()
-        model.write().overwrite().save(folder)
+        clf.save_classifier(model, folder)
         write_marker(spark, f"{folder}/_FITTED")
     _fitted[folder] = model
     return model, folder
@@ -122,7 +122,7 @@ def train_from_export(spark: SparkSession, export_path: str, model_dir: str) ->
     rows = read_json_export(spark, export_path, FEATURE_EXPORT).withColumn("line_no", F.monotonically_increasing_id())
     training = clf.training_rows(rows)
     model = clf.fit_classifier(training)
-    model.write().overwrite().save(model_dir)
+    clf.save_classifier(model, model_dir)
     scored = clf.score(model, training)
     return TrainingReport(model, model_dir, feats.feature_null_profile(rows), clf.class_counts(scored),
                           clf.accuracy(scored))
