@@ -8,7 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from contrail.operators import history as ops
+from contrail.session import fresh_folder
+from contrail.sources import keyed_table
+from contrail.sources.schemas import FLIGHT_HISTORY
 from contrail.sources.tables import flights
 
 
@@ -32,9 +37,24 @@ def weather_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.weather_delay_histogram(flights(spark, data_dir))
 
 
-def dedupe_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct history rows with their copy counts."""
-    return ops.dedupe_flight_history(flights(spark, data_dir))
+def write_deduplicated_history(spark: SparkSession, data_dir: str, table_root: str) -> int:
+    """Write the distinct history rows with their copy counts as a new version of ``table_root``.
+
+    Earlier versions stay readable until the new one is committed; returns the
+    version written.
+    """
+    existing = keyed_table.committed_versions(spark, table_root)
+    version = (existing[-1] + 1) if existing else 1
+    keyed_table.write_version(ops.dedupe_flight_history(flights(spark, data_dir)), table_root, version)
+    return version
+
+
+def dedupe_flight_history(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Distinct history rows with their copy counts, as stored in a new table version."""
+    root = table_root or fresh_folder(spark, "deduplicated-history")
+    version = write_deduplicated_history(spark, data_dir, root)
+    schema = StructType(FLIGHT_HISTORY.fields + [StructField("copies", LongType())])
+    return spark.read.schema(schema).parquet(keyed_table.version_path(root, version))
 
 
 def flight_history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

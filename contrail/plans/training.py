@@ -7,6 +7,7 @@ keys the saved pipeline by the export's content, so every job that scores
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -26,6 +27,8 @@ from contrail.sources.feature_lines import decode_feature_lines, skipped_feature
 from contrail.sources.files import fingerprint, path_exists, write_marker
 from contrail.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MODEL_FORMAT = "classifier-v2"
 HOLDOUT_SEED = 5
 HOLDOUT_FRACTION = 0.2
@@ -36,8 +39,13 @@ PREVIEW_ROWS = 6
 _fitted: dict[str, PipelineModel] = {}
 
 
-def parse_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the feature export text (blank and non-object lines skipped)."""
+def parse_feature_lines(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+    """Typed rows of the feature export text (blank and non-object lines skipped).
+
+    With ``report`` the number of skipped lines is counted and logged.
+    """
+    if report:
+        log.info("feature export: %d lines skipped", skipped_line_count(spark, data_dir))
     return decode_feature_lines(read_table(spark, data_dir, "feature_lines"))
 
 
