@@ -261,23 +261,52 @@ def route_month_over_month(flights: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- airplanes
 
+# Exact repeats of one leg are expanded back in chunks of at most this many rows.
+COPY_CHUNK = 100_000
+
+
 def _tail_legs(flights: DataFrame) -> DataFrame:
     """Legs of each airplane-day in scheduled departure order, with the previous leg attached.
 
-    The window is partitioned by (TailNum, FlightDate): a partition holds one
-    airplane-day, which stays small however large the history grows.
+    Exact repeats are separate legs with consecutive numbers. They are first
+    collapsed into one row with a copy count (combined map-side), the window
+    runs over distinct legs of an airplane-day, and each leg is then expanded
+    back into its copies in chunks spread over tasks. So neither a busy
+    airplane-day nor a leg repeated many times ends up in a single task. The
+    previous leg of a repeat's second and later copies is the leg itself.
     """
     legs = (flights.where(F.col("TailNum").isNotNull())
             .withColumn("dep_min", clock_minutes(F.col("CRSDepTime"))).where(F.col("dep_min").isNotNull())
             .withColumn("arr_min", clock_minutes(F.col("CRSArrTime"))))
+    distinct = legs.groupBy(*FLIGHT_COLUMNS, "dep_min", "arr_min").agg(F.count(F.lit(1)).alias("copies"))
     rest = [c for c in FLIGHT_COLUMNS if c not in ("TailNum", "FlightDate", "Origin", "Dest", "FlightNum", "Carrier")]
     order = [F.col(c).asc_nulls_first() for c in ["dep_min", "Origin", "Dest", "FlightNum", "Carrier"] + rest]
     day = Window.partitionBy("TailNum", "FlightDate").orderBy(*order)
-    return legs.select(
-        "*", F.row_number().over(day).cast("int").alias("leg_no"),
-        F.lag("Dest").over(day).alias("prev_dest"),
-        F.lag("ArrDelay").over(day).alias("prev_arr_delay"),
-        (F.col("dep_min") - F.lag("arr_min").over(day)).cast("int").alias("turnaround_minutes"))
+    earlier = day.rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.select(
+        "*", F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("before"),
+        F.lag("Dest").over(day).alias("lag_dest"), F.lag("ArrDelay").over(day).alias("lag_arr_delay"),
+        F.lag("arr_min").over(day).alias("lag_arr_min"))
+    # Legs repeated more than one chunk's worth are cut into chunks that are
+    # spread over tasks before expanding; all other legs expand where they are.
+    few = ranked.where(F.col("copies") <= COPY_CHUNK).withColumn("chunk", F.lit(0).cast("bigint"))
+    many = (ranked.where(F.col("copies") > COPY_CHUNK)
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                      F.floor((F.col("copies") - 1) / COPY_CHUNK).cast("bigint"))))
+            .repartition("TailNum", "FlightDate", "chunk"))
+    copy_no = F.col("chunk") * COPY_CHUNK + F.col("j")
+    expanded = few.unionByName(many).withColumn(
+        "j", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                  F.least(F.lit(COPY_CHUNK).cast("bigint"),
+                                          F.col("copies") - F.col("chunk") * COPY_CHUNK))))
+    first = copy_no == 1
+    return expanded.select(
+        *FLIGHT_COLUMNS, "dep_min", "arr_min",
+        (F.col("before") + copy_no).cast("int").alias("leg_no"),
+        F.when(first, F.col("lag_dest")).otherwise(F.col("Dest")).alias("prev_dest"),
+        F.when(first, F.col("lag_arr_delay")).otherwise(F.col("ArrDelay")).alias("prev_arr_delay"),
+        (F.col("dep_min") - F.when(first, F.col("lag_arr_min")).otherwise(F.col("arr_min")))
+        .cast("int").alias("turnaround_minutes"))
 
 
 def tail_rotations(flights: DataFrame) -> DataFrame:

@@ -18,3 +18,24 @@ def test_history_query_matches_reference_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     df = getattr(history, name)(spark, data_dir)
     assert_matches(df, duck(data_dir), reference_sql("contrail.operators", name))
+
+
+def test_tail_rotations_number_repeated_legs(spark):
+    from contrail.operators import history as ops
+    from contrail.sources.schemas import FLIGHT_HISTORY
+    # Legs are made up for the test: one leg flown three times (exact repeats), then another.
+    leg = (2024, 1, 5, 5, "2024-01-05", "AA", "N1", "10", "ATL", "SFO", 2139.0, 300.0, 5.0, 12.0,
+           "0800", "1105", "0805", "1117", None)
+    later = (2024, 1, 5, 5, "2024-01-05", "AA", "N1", "11", "SFO", "ATL", 2139.0, 290.0, 0.0, -3.0,
+             "1230", "2040", "1230", "2037", None)
+    df = spark.createDataFrame([leg, leg, later, leg], FLIGHT_HISTORY)
+    original = ops.COPY_CHUNK
+    try:
+        for chunk in (original, 2):
+            ops.COPY_CHUNK = chunk
+            rows = sorted(ops.tail_rotations(df).collect(), key=lambda r: r.leg_no)
+            assert [r.leg_no for r in rows] == [1, 2, 3, 4]
+            assert [r.prev_dest for r in rows] == [None, "SFO", "SFO", "SFO"]
+            assert [r.turnaround_minutes for r in rows] == [None, 480 - 665, 480 - 665, 750 - 665]
+    finally:
+        ops.COPY_CHUNK = original
