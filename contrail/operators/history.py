@@ -224,6 +224,20 @@ def rolling_route_delay_7d(flights: DataFrame) -> DataFrame:
         (F.sum("total").over(trailing) / F.sum("n").over(trailing)).alias("mean_arr_delay"))
 
 
+def carrier_route_share(flights: DataFrame) -> DataFrame:
+    """Each carrier's share of the flights on every directed route, ranked within the route.
+
+    Flights are counted per (route, carrier) first, so the window only sees
+    one row per carrier of a route. Ties share a rank.
+    """
+    counts = flights.groupBy("Origin", "Dest", "Carrier").agg(F.count(F.lit(1)).alias("flights"))
+    route_w = Window.partitionBy("Origin", "Dest")
+    return counts.select(
+        "Origin", "Dest", "Carrier", "flights",
+        (F.col("flights") / F.sum("flights").over(route_w)).alias("share"),
+        F.rank().over(route_w.orderBy(F.col("flights").desc())).cast("int").alias("rank"))
+
+
 def route_on_time_trend(flights: DataFrame) -> DataFrame:
     """Per route, the on-time arrival share overall and in its first and last month with arrivals.
 

@@ -130,3 +130,8 @@ def tail_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly on-time share per route and its trend."""
     return ops.route_on_time_trend(flights(spark, data_dir))
+
+
+def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of every route's flights, ranked within the route."""
+    return ops.carrier_route_share(flights(spark, data_dir))

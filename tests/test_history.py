@@ -9,7 +9,8 @@ QUERIES = ["monthly_flight_totals", "flights_per_airplane", "airplanes_per_carri
            "carrier_monthly_on_time", "carrier_monthly_rank", "route_delay_summary",
            "airport_hourly_delay", "route_class_mix", "distance_band_delay",
            "rolling_route_delay_7d", "route_month_over_month", "tail_rotations",
-           "tail_utilization", "airport_connectivity", "tail_delay_propagation", "route_on_time_trend"]
+           "tail_utilization", "airport_connectivity", "tail_delay_propagation", "route_on_time_trend",
+           "carrier_route_share"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
