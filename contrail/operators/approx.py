@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# percentile_approx accuracy: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# percentile_approx accuracy: the rank error is at most n / accuracy. 1,000 keeps
+# each route's sketch small in the partial aggregates while staying ten times
+# inside a 1% rank-error budget.
+QUANTILE_ACCURACY = 1_000
 # HyperLogLog++ relative standard deviation for distinct counts.
 DISTINCT_RSD = 0.01
 
