@@ -15,15 +15,24 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
 
+# The parser stops after the first JSON value, so the shape of the whole text is
+# checked as well: one object, array or string spanning it, or one literal.
+_JSON_SPACE = "[ \\t\\r\\n]*"
+_WHOLE_OBJECT = f"(?s)^{_JSON_SPACE}\\{{.*\\}}{_JSON_SPACE}$"
+_WHOLE_VALUE = (f"(?s)^{_JSON_SPACE}(\\{{.*\\}}|\\[.*\\]|\".*\"|true|false|null|"
+                f"-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?){_JSON_SPACE}$")
+
+
 def parse_object(text: Column) -> Column:
-    """Parse text as JSON; null unless it is a JSON object."""
+    """Parse text as JSON; null unless the whole text is one JSON object."""
     parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^[ \t\r\n]*\{") & parsed.isNotNull(), parsed)
+    return F.when(text.rlike(_WHOLE_OBJECT) & parsed.isNotNull(), parsed)
 
 
 def is_json(text: Column) -> Column:
-    """True when the text is any JSON document, false otherwise."""
-    return F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False)) & text.isNotNull()
+    """True when the whole text is one JSON document (object, array, string, number, literal)."""
+    valid = F.try_parse_json(text).isNotNull() & text.rlike(_WHOLE_VALUE)
+    return F.coalesce(valid, F.lit(False))
 
 
 def _path(key: str | tuple[str, ...]) -> str:

@@ -83,3 +83,14 @@ def test_delay_classes_and_labels(spark):
     labels = spark.createDataFrame([(0.0,), (3.0,), (4.0,), (None,)], "p double") \
         .select(class_label(F.col("p")).alias("l")).collect()
     assert [r.l for r in labels] == ["Early (15+ Minutes Early)", "Very Late (30+ Minutes Late)", "Unknown", "Unknown"]
+
+
+def test_json_checks_cover_the_whole_text(spark):
+    from contrail.functions.json_values import is_json, parse_object
+    cases = ['{"a": 1}', ' {"a": 1}\n', '{"a": 4} trailing', '[1, 2]', '"s"', '5', '-1.5e3', 'true', 'null',
+             '{"a": 1', 'ping', '', '  ', '5 6', None]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    rows = df.select(is_json(F.col("t")).alias("j"), parse_object(F.col("t")).isNotNull().alias("o")).collect()
+    assert [r.j for r in rows] == [True, True, False, True, True, True, True, True, True,
+                                   False, False, False, False, False, False]
+    assert [r.o for r in rows] == [True, True, False] + [False] * 12
