@@ -63,20 +63,36 @@ def airplanes_per_carrier(flights: DataFrame) -> DataFrame:
             .withColumn("FleetCount", F.size("TailNumbers").cast("bigint")))
 
 
-def weather_delay_histogram(flights: DataFrame) -> DataFrame:
-    """Flights by weather-delay band (left-closed edges 0, 15, 30, 60, 120, 240).
+# Band edges of the weather-delay bar chart, in minutes.
+WEATHER_DELAY_EDGES = (0, 15, 30, 60, 120, 240)
+
 
-    Every band is reported, empty ones with 0; an extra '<0' band appears only
-    when some delay is negative. One aggregation pass, no join.
+def delay_histogram(flights: DataFrame, column: str = "WeatherDelay",
+                    edges: tuple[float, ...] = WEATHER_DELAY_EDGES) -> DataFrame:
+    """Rows per left-closed band of ``column`` (non-null values), labelled ``low-high`` and ``top+``.
+
+    Every band is reported, empty ones with 0; values below the first edge go
+    to an extra ``<first`` band that appears only when it holds rows. One
+    aggregation pass, no join.
     """
-    w = F.col("WeatherDelay")
-    bands = [("0-15", (w >= 0) & (w < 15)), ("15-30", (w >= 15) & (w < 30)),
-             ("30-60", (w >= 30) & (w < 60)), ("60-120", (w >= 60) & (w < 120)),
-             ("120-240", (w >= 120) & (w < 240)), ("240+", w >= 240), ("<0", w < 0)]
-    counts = flights.where(w.isNotNull()).agg(
+    value = F.col(column)
+
+    def label(x):
+        return str(int(x)) if float(x).is_integer() else str(x)
+
+    bands = [(f"{label(lo)}-{label(hi)}", (value >= lo) & (value < hi)) for lo, hi in zip(edges, edges[1:])]
+    bands.append((f"{label(edges[-1])}+", value >= edges[-1]))
+    below = f"<{label(edges[0])}"
+    bands.append((below, value < edges[0]))
+    counts = flights.where(value.isNotNull()).agg(
         *[F.count_if(cond).alias(f"b{i}") for i, (_, cond) in enumerate(bands)])
-    stacked = _stack(counts, [(label, f"b{i}") for i, (label, _) in enumerate(bands)], "label", "value")
-    return stacked.where((F.col("label") != "<0") | (F.col("value") > 0))
+    stacked = _stack(counts, [(name, f"b{i}") for i, (name, _) in enumerate(bands)], "label", "value")
+    return stacked.where((F.col("label") != below) | (F.col("value") > 0))
+
+
+def weather_delay_histogram(flights: DataFrame) -> DataFrame:
+    """Flights by weather-delay band (left-closed edges 0, 15, 30, 60, 120, 240)."""
+    return delay_histogram(flights, "WeatherDelay", WEATHER_DELAY_EDGES)
 
 
 # ---------------------------------------------------------------- cleaning

@@ -40,3 +40,10 @@ def test_tail_rotations_number_repeated_legs(spark):
             assert [r.turnaround_minutes for r in rows] == [None, 480 - 665, 480 - 665, 750 - 665]
     finally:
         ops.COPY_CHUNK = original
+
+
+def test_histogram_edges_are_a_parameter(spark):
+    from contrail.operators.history import delay_histogram
+    df = spark.createDataFrame([(-1.0,), (0.0,), (9.5,), (10.0,), (None,), (99.0,)], "ArrDelay double")
+    got = {r.label: r.value for r in delay_histogram(df, "ArrDelay", (0, 10, 20.5)).collect()}
+    assert got == {"<0": 1, "0-10": 2, "10-20.5": 1, "20.5+": 1}
