@@ -267,3 +267,31 @@ def route_distance_audit(table: DataFrame, history_means: DataFrame, tolerance:
               .when(F.abs(a - b) > tolerance, F.lit("differs"))
               .otherwise(F.lit("ok")))
     return j.select("origin", "dest", "table_distance", "history_distance", status.alias("status"))
+
+
+def request_route_coverage(requests: DataFrame, distances: DataFrame, routes_seen: DataFrame) -> DataFrame:
+    """Per UTC day: requests, distinct routes asked for, and requests the serving data cannot cover.
+
+    A request counts when its value is a JSON object with non-empty string
+    Origin and Dest (re-sent copies count each time). ``missing_distance``
+    counts requests whose exact (Origin, Dest) pair is not in the distance
+    table; ``unseen_route`` those whose route is not in ``routes_seen`` (the
+    model's route vocabulary). Both lookups are small tables joined after the
+    requests are reduced to one row per (day, route).
+    """
+    asked = (with_text(requests)
+             .select(F.to_date("timestamp").alias("day"), nonempty("Origin").alias("Origin"),
+                     nonempty("Dest").alias("Dest"))
+             .where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+             .groupBy("day", "Origin", "Dest").agg(F.count(F.lit(1)).alias("n")))
+    known = distances.select(F.col("origin").alias("Origin"), F.col("dest").alias("Dest"),
+                             F.lit(True).alias("has_distance")).distinct()
+    seen = routes_seen.select(F.col("value").alias("route"), F.lit(True).alias("seen")).distinct()
+    joined = (asked.join(known, ["Origin", "Dest"], "left")
+              .withColumn("route", route(F.col("Origin"), F.col("Dest")))
+              .join(seen, "route", "left"))
+    return joined.groupBy("day").agg(
+        F.sum("n").alias("requests"),
+        F.count(F.lit(1)).alias("routes"),
+        F.sum(F.when(F.col("has_distance").isNull(), F.col("n")).otherwise(0)).alias("missing_distance"),
+        F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("unseen_route"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import history as hist
 from contrail.operators import messages as msg
 from contrail.plans.requests import load_route_distances
-from contrail.plans.training import parse_feature_lines
+from contrail.plans.requests import distance_table
+from contrail.plans.training import category_vocabularies, parse_feature_lines
 from contrail.sources.tables import flights, read_table
 
 # Example text to flag when replaying the start of the request topic.
@@ -54,3 +56,10 @@ def route_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded distance table checked against distances observed in the history."""
     return msg.route_distance_audit(load_route_distances(spark, data_dir),
                                     hist.route_distances(flights(spark, data_dir)))
+
+
+def request_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, requests for routes missing from the distance table or unseen by the model."""
+    routes = category_vocabularies(spark, data_dir).where(F.col("field") == "Route")
+    return msg.request_route_coverage(read_table(spark, data_dir, "request_messages"),
+                                      distance_table(spark, data_dir), routes)

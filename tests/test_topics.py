@@ -9,7 +9,8 @@ PLANS = "contrail.plans"
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["pending_requests", "top_requested_routes_daily", "request_funnel_daily",
-                                  "request_feature_drift", "poll_request_status", "route_distance_audit"])
+                                  "request_feature_drift", "poll_request_status", "route_distance_audit",
+                                  "request_route_coverage"])
 def test_topic_queries_match_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     assert_matches(getattr(topics, name)(spark, data_dir), duck(data_dir), reference_sql(PLANS, name))
