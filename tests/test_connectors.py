@@ -40,3 +40,18 @@ def test_route_sorting_and_distinct(spark):
         [("A", "C", None), ("A", "B", 5.0), ("B", "A", 5.0)]
     assert [tuple(r)[:2] for r in sort_routes(distinct_routes(routes), descending=True).collect()] == \
         [("A", "B"), ("B", "A"), ("A", "C")]
+
+
+def test_fetch_day_from_a_document_store(spark, sf_small, tmp_path):
+    from contrail.plans import daily
+    from contrail.sources.schemas import DAY_REQUESTS
+    from contrail.sources.sinks import read_day
+    from contrail.sources.tables import read_table
+    store = Store(format="parquet", path=str(tmp_path / "queue"))
+    append_collection(read_table(spark, sf_small, "queued_requests"), store)
+    from_store, from_table = str(tmp_path / "a"), str(tmp_path / "b")
+    daily.fetch_day(spark, sf_small, "2025-02-10", from_store, queue=store)
+    daily.fetch_day(spark, sf_small, "2025-02-10", from_table)
+    a = sorted(map(tuple, read_day(spark, f"{from_store}/requests", "2025-02-10", DAY_REQUESTS).collect()))
+    b = sorted(map(tuple, read_day(spark, f"{from_table}/requests", "2025-02-10", DAY_REQUESTS).collect()))
+    assert a == b and len(a) > 0
