@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,3 +62,28 @@ def test_duplicate_forms_brute_force(spark):
             else:
                 original = r
     assert got == want
+
+
+
+_row = st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 600), st.one_of(st.none(), st.integers(0, 9)))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(_row, min_size=1, max_size=60), st.integers(1, 120), st.booleans())
+def test_bucketed_scan_property(spark, rows, bucket_seconds, inclusive):
+    start = dt.datetime(2025, 1, 1)
+    data = [(i, k, start + dt.timedelta(seconds=s), v) for i, (k, s, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, k string, t timestamp, v int")
+    got = last_value_asof(df, ["k"], ["t", "id"], F.col("v"), "out", inclusive=inclusive,
+                          bucket_seconds=bucket_seconds)
+    expected = {}
+    for key in {r[1] for r in data}:
+        members = sorted((r for r in data if r[1] == key), key=lambda r: (r[2], r[0]))
+        last = None
+        for r in members:
+            if inclusive and r[3] is not None:
+                last = r[3]
+            expected[r[0]] = last
+            if not inclusive and r[3] is not None:
+                last = r[3]
+    assert {r.id: r.out for r in got.select("id", "out").collect()} == expected
