@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from contrail.llm.columns import packed, persisted
 
@@ -90,7 +90,7 @@ def _statistics(rows: DataFrame) -> DataFrame:
         for batch in batches:
             values = pa.array([text_statistics(value.as_py() or "") for value in batch.column("text")], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("row"), values], names=["row", "statistics"])
-    return rows.mapInArrow(compute, rows.select("row").schema.add("statistics", "array<double>"))
+    return rows.mapInArrow(compute, rows.select("row").schema.add("statistics", ArrayType(DoubleType())))
 
 
 def _isotonic(positives: np.ndarray, counts: np.ndarray) -> np.ndarray:

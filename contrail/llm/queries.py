@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from contrail.llm.byte_pairs import encode_documents
 from contrail.llm.decontamination import find_contamination
 from contrail.llm.line_dedup import remove_repeated_lines
+from contrail.llm.ngram_join import join_similar
 from contrail.llm.quality_classifier import fit_quality_model, score_documents
 from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.sharding import shard_documents
@@ -74,3 +75,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(documents, _table(spark, data_dir, "labels").where(~_held_out()))
     return (score_documents(documents, model, carry=["doc_id"]).select("document.doc_id", "score")
             .select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document's shingle set and the smallest document it is linked with."""
+    return join_similar(_table(spark, data_dir, "documents"))
