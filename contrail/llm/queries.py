@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from contrail.llm.byte_pairs import encode_documents
 from contrail.llm.decontamination import find_contamination
+from contrail.llm.labelled_pages import LABELLED_PAGES
 from contrail.llm.line_dedup import remove_repeated_lines
+from contrail.llm.main_text import extract_main_text, fit_block_model
 from contrail.llm.ngram_join import join_similar
 from contrail.llm.quality_classifier import fit_quality_model, score_documents
 from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.sharding import shard_documents
+from contrail.llm.warc import archive_pages
 from contrail.session import table_path
 
 
@@ -80,3 +83,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each document's shingle set and the smallest document it is linked with."""
     return join_similar(_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of each web page."""
+    pages = _table(spark, data_dir, "pages")
+    return (extract_main_text(pages, fit_block_model(LABELLED_PAGES), carry=["page_id", "url"])
+            .select("document.page_id", "document.url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from a web archive: its payload and whether it refers to another page."""
+    pages = _table(spark, data_dir, "pages")
+    number = pages.schema["page_id"].dataType
+    return archive_pages(pages).select(F.col("id").cast(number).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                       F.col("refers_to").cast(number).alias("refers_to"))
