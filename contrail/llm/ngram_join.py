@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from math import ceil, floor, log
+from math import ceil, exp, floor, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,8 @@ def part_signatures(own: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, of which linked but unequal sets share at least one.
 
     The number of parts depends on the size group alone. A set close to the next group also
-    gets that group's parts. Sets with several empty parts get one more signature in common.
+    gets that group's parts. Some parts more than needed allow for empty ones, which have no
+    signature; only a set with unusually many empty parts gets one for each of these too.
     """
     size = len(own)
     if not size:
@@ -69,14 +70,16 @@ def part_signatures(own: np.ndarray, percent: int) -> np.ndarray:
         differing = (100 - percent) * (200 * largest // (100 + percent)) // 100
         if not differing:
             continue  # linked sets this small are equal
-        parts = differing + 2
+        usual = differing * exp(-smallest / differing)
+        spare = 1 + floor(usual + 5 * sqrt(usual))
+        parts = differing + 1 + spare
         edges = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         starts = np.searchsorted(own, edges)
         filled = np.diff(np.append(starts, size)) > 0
         sums = np.add.reduceat(_mixed(own ^ _ODD[2]), starts[filled])
         found.append(_mixed(sums + _mixed(edges[filled] + np.uint64(number + 1))))
-        if parts - filled.sum() > 1:
-            found.append(np.array([number + 1], np.uint64))
+        if parts - filled.sum() > spare:
+            found.append(_mixed(edges[~filled] + np.uint64(number + 1)))
     return np.concatenate(found)
 
 

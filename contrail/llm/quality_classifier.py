@@ -22,6 +22,8 @@ from contrail.llm.columns import packed, persisted
 
 #: Number of random Fourier features, width of the kernel in standard deviations, ridge penalty per row.
 FEATURES, WIDTH, PENALTY = 256, 4.0, 1e-3
+#: Smallest standard deviation taken for a statistic, so that nearly constant ones do not dominate.
+MIN_SPREAD = 0.05
 #: Raw scores are calibrated in this many steps between -0.5 and 1.5.
 CALIBRATION_STEPS = 400
 
@@ -122,7 +124,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, text: str = "text
     n = summary[0]
     model = QualityModel(
         np.array([x or 0.0 for x in summary[1:1 + N_STATISTICS]]),
-        np.array([x or 0.0 for x in summary[1 + N_STATISTICS:]]) + 1e-3,
+        np.maximum([x or 0.0 for x in summary[1 + N_STATISTICS:]], MIN_SPREAD),
         rng.normal(size=(N_STATISTICS, FEATURES)) / WIDTH, rng.uniform(0, 2 * np.pi, FEATURES), zero, np.ones(CALIBRATION_STEPS))
     if not n:
         return model
