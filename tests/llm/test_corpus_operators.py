@@ -139,7 +139,7 @@ def test_quality_rules_reject_the_odd_one(spark, documents, empty):
 
 
 def test_quality_scores_separate_held_out_documents(spark, documents, empty):
-    good = [(i, " ".join(SENTENCES[(i * k) % 12] for k in range(1, 4)), 1) for i in range(80)]
+    good = [(i, " ".join(SENTENCES[(i + k) % 12] for k in range(3)), 1) for i in range(80)]
     bad = [(100 + i, text.replace(" ", "!!! ").upper(), 0) for i, text, _ in good[:40]]
     table = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
     model = fit_quality_model(table, table.where("doc_id % 3 > 0"))
