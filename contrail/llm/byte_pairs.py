@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.columns import packed
+from contrail.llm.columns import bounded_batches, packed
 
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,4 +102,4 @@ def encode_documents(documents: DataFrame, vocabulary: str, text: str = "text",
 
     rows = documents.select(packed(documents, carry).alias("document"), F.col(text).alias("text"))
     schema = rows.select("document").schema.add("n_tokens", "long").add("ids", "binary").add("decoded", "binary")
-    return rows.mapInArrow(encode, schema)
+    return bounded_batches(rows).mapInArrow(encode, schema)

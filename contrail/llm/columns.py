@@ -44,3 +44,10 @@ def persisted(df: DataFrame, purpose: str) -> DataFrame:
 def packed(df: DataFrame, columns: list[str] | None) -> Column:
     """The named columns (default: all) as one struct, so their names cannot clash with results."""
     return F.struct(*[df[name] for name in (df.columns if columns is None else columns)])
+
+
+def bounded_batches(df: DataFrame) -> DataFrame:
+    """Return ``df`` after limiting what Spark hands to Python at once, as whole texts can be long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    return df

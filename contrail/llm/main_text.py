@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.columns import packed
+from contrail.llm.columns import bounded_batches, packed
 
 #: Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|title|svg|textarea|select|iframe|object"
@@ -206,4 +206,4 @@ def extract_main_text(pages: DataFrame, model: BlockModel, page: str = "html", c
             known = {} if len(known) > 100_000 else known
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(texts, pa.string())], names=["document", "text"])
 
-    return rows.mapInArrow(extract, rows.select("document").schema.add("text", "string"))
+    return bounded_batches(rows).mapInArrow(extract, rows.select("document").schema.add("text", "string"))

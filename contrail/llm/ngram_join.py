@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.columns import persisted
+from contrail.llm.columns import bounded_batches, persisted
 from contrail.llm.components import connected_components
 
 #: Shingles held by one block of a cluster; larger clusters are searched in several blocks.
@@ -207,7 +207,7 @@ def join_similar(documents: DataFrame, percent: int = 90, width: int = 3, text:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), nodes[query])), pa.array(found)], names=["a", "b"])
 
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = persisted(source.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, parts array<long>"), "shingle-parts")
+    described = persisted(bounded_batches(source).mapInArrow(describe, "doc_id long, n_shingles long, digest binary, parts array<long>"), "shingle-parts")
     nodes = described.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("parts").alias("parts"))
     clusters = persisted(_candidates(nodes), "similar-clusters").withColumnRenamed("component", "cluster")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from contrail.llm.columns import packed, persisted
+from contrail.llm.columns import bounded_batches, packed, persisted
 
 #: Number of random Fourier features, width of the kernel in standard deviations, ridge penalty per row.
 FEATURES, WIDTH, PENALTY = 256, 4.0, 1e-3
@@ -92,7 +92,7 @@ def _statistics(rows: DataFrame) -> DataFrame:
         for batch in batches:
             values = pa.array([text_statistics(value.as_py() or "") for value in batch.column("text")], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("row"), values], names=["row", "statistics"])
-    return rows.mapInArrow(compute, rows.select("row").schema.add("statistics", ArrayType(DoubleType())))
+    return bounded_batches(rows).mapInArrow(compute, rows.select("row").schema.add("statistics", ArrayType(DoubleType())))
 
 
 def _isotonic(positives: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -169,4 +169,4 @@ def score_documents(documents: DataFrame, model: QualityModel, text: str = "text
             values = np.array([text_statistics(value.as_py() or "") for value in batch.column("text")]).reshape(-1, N_STATISTICS)
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(model.score(values), pa.float64())], names=["document", "score"])
 
-    return rows.mapInArrow(score, rows.select("document").schema.add("score", DoubleType()))
+    return bounded_batches(rows).mapInArrow(score, rows.select("document").schema.add("score", DoubleType()))
