@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.calendar import parse_iso_date
 from contrail.operators.history import airplanes_per_carrier
-from contrail.operators.joins import bounded_broadcast
 
 
 def manufacturer_totals(airplanes: DataFrame) -> DataFrame:
@@ -36,14 +35,14 @@ def unregistered_tails(flights: DataFrame, airplanes: DataFrame) -> DataFrame:
                     F.min(parse_iso_date(F.col("FlightDate"))).alias("first_date"),
                     F.max(parse_iso_date(F.col("FlightDate"))).alias("last_date"),
                     F.array_sort(F.collect_set("Carrier")).alias("carriers")))
-    registered = bounded_broadcast(airplanes.select("TailNum").where(F.col("TailNum").isNotNull()))
+    registered = airplanes.select("TailNum").where(F.col("TailNum").isNotNull())
     return per_tail.join(registered, "TailNum", "left_anti")
 
 
 def fleet_age_by_carrier(flights: DataFrame, airplanes: DataFrame) -> DataFrame:
     """Flight-weighted age of each carrier's airplanes from the manufacture year."""
     legs = flights.groupBy("Carrier", "TailNum", "Year").agg(F.count(F.lit(1)).alias("n"))
-    years = bounded_broadcast(
+    years = (
         airplanes.where(F.col("ManufacturerYear").rlike("^[0-9]{4}$"))
         .select("TailNum", F.col("ManufacturerYear").cast("int").alias("built")))
     joined = legs.join(years, "TailNum", "left")
@@ -62,7 +61,7 @@ def manufacturer_delay(flights: DataFrame, airplanes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum("ArrDelay").alias("arr_sum"), F.count("ArrDelay").alias("arr_n"),
         F.sum("DepDelay").alias("dep_sum"), F.count("DepDelay").alias("dep_n")))
-    registry = bounded_broadcast(airplanes.select("TailNum", "Manufacturer"))
+    registry = airplanes.select("TailNum", "Manufacturer")
     joined = per_tail.join(registry, "TailNum", "inner")
     sums = joined.groupBy("Manufacturer").agg(
         F.sum("n").alias("flights"), F.sum("arr_sum").alias("arr_sum"), F.sum("arr_n").alias("arr_n"),

@@ -12,7 +12,7 @@ WITH clocks AS (
                AND substr(lpad(CRSArrTime, 4, '0'), 3, 2)::INTEGER <= 59
               THEN substr(lpad(CRSArrTime, 4, '0'), 1, 2)::INTEGER * 60
                    + substr(lpad(CRSArrTime, 4, '0'), 3, 2)::INTEGER END AS arr_min
-  FROM flight_history
+  FROM (SELECT DISTINCT * FROM flight_history)
   WHERE TailNum IS NOT NULL),
 legs AS (SELECT * FROM clocks WHERE dep_min IS NOT NULL)
 , ranked AS (

@@ -3,7 +3,6 @@
 import pytest
 
 from contrail.operators import requests as req
-from contrail.operators.joins import bounded_broadcast
 from contrail.plans import catalog, daily, history, requests, topics, training
 from contrail.sources.tables import read_table, spread
 
@@ -27,7 +26,7 @@ def test_no_python_evaluation(spark, sf_small, job):
 
 def test_distance_lookup_is_broadcast(spark, sf_small):
     forms = read_table(spark, sf_small, "request_forms")
-    prepared = req.prepare_requests(forms, bounded_broadcast(requests.distance_table(spark, sf_small)))
+    prepared = req.prepare_requests(forms, requests.distance_table(spark, sf_small))
     assert "BroadcastHashJoin" in plan(prepared)
 
 
