@@ -16,6 +16,7 @@ from contrail.llm.ngram_join import join_similar
 from contrail.llm.quality_classifier import fit_quality_model, score_documents
 from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.sharding import shard_documents
+from contrail.llm.suffix_dedup import remove_repeated_bytes
 from contrail.llm.warc import archive_pages
 from contrail.session import table_path
 
@@ -67,6 +68,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
                     F.lower(F.hex("decoded")).alias("decoded_sha256")))
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document inside strings of 100 bytes that occurred earlier, and a digest of the others."""
+    return (remove_repeated_bytes(_table(spark, data_dir, "documents"), carry=["doc_id"], digests=True)
+            .select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256")))
+
+
 def _held_out() -> Column:
     """One row in four, by its id, is kept from training."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -15,6 +15,7 @@ from contrail.llm.ngram_join import join_similar
 from contrail.llm.quality_classifier import fit_quality_model, score_documents
 from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.sharding import shard_documents
+from contrail.llm.suffix_dedup import remove_repeated_bytes
 from contrail.llm.warc import archive_pages
 
 SENTENCES = [" ".join(f"w{(i * 37 + k * k) % 101}x{i}" for k in range(30)) for i in range(12)]
@@ -128,6 +129,34 @@ def test_line_windows_match_brute_force(documents, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def bytes_left(rows, length=100):
+    """Removed bytes, stretches and what is left of each distinct row, by looking up every string."""
+    seen, left = set(), {}
+    for i, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
+        raw = (text or "").encode()
+        gone = bytearray(len(raw))
+        for start in range(len(raw) - length + 1):
+            string = raw[start:start + length]
+            if string in seen:
+                gone[start:start + length] = b"x" * length
+            seen.add(string)
+        left[i, text] = (gone.count(b"x"), len(re.findall(b"x+", gone)), bytes(b for b, g in zip(raw, gone) if not g))
+    return left
+
+
+def test_repeated_bytes_match_brute_force(spark, documents, empty):
+    extra = [(20 + i, LONG[7 * i:7 * i + 99 + i % 3] + f"<{i}>" + LONG[900 - 11 * i:1100 - 11 * i] + "é" * (i * 13)) for i in range(40)]
+    extra += [(70, "ab" * 90 + "c" + "ab" * 90), (71, " " * 400), (72, LONG[:100]), (73, LONG[:99])]
+    table = documents.select("doc_id", "text", "size", "document").union(
+        spark.createDataFrame([(i, t, 0, "x") for i, t in extra], "doc_id long, text string, size int, document string"))
+    left = bytes_left(ROWS + extra)
+    expected = Counter((i, *left[i, text]) for i, text in ROWS + extra)
+    for parts in (1, 7):
+        got = remove_repeated_bytes(table.repartition(parts)).select("document.doc_id", "n_removed", "n_spans", "kept").collect()
+        assert Counter((i, n, spans, bytes(kept)) for i, n, spans, kept in got) == expected
+    assert remove_repeated_bytes(empty).count() == 0
+
+
 def test_quality_rules_reject_the_odd_one(spark, documents, empty):
     rows = [(i, " ".join(SENTENCES[(i + k) % 12] for k in range(3)), "en", "s") for i in range(60)]
     rows += [(100, rows[0][1].replace(" ", "%%% "), "en", "s"), (101, "same words again here now " * 20, "en", "s"), (102, None, None, None)]
