@@ -7,8 +7,9 @@ stand. Neighbouring windows with one sample form a block. Spark sorts the blocks
 seed and content:
 
 * a block that follows an equal one repeats it, and all its bytes go;
-* where blocks share the seed but differ, they may have a part of their windows in common.
-  Only the first block of each kind is taken apart, and its windows are sorted the same way.
+* where blocks share the seed but differ, they may have a part of their windows in common,
+  if they also agree in what stands halfway to the left or right end of a window. Only the first
+  block of each such kind is taken apart, and its windows on that side are sorted the same way.
 """
 
 from __future__ import annotations
@@ -18,17 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from contrail.llm.columns import bounded_batches, packed, persisted
 
 #: Bytes compared to tell whether two blocks may share a window.
-SEED = 32
+SEED = 16
 #: Windows hashed at once; bounds the memory that a long text takes.
 SLICE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_PLACES = "id long, variant int, start int, end int"
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -78,29 +78,44 @@ def _slices(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[i
         yield at, seeds, windows, whole
 
 
+def _samples(seeds: np.ndarray, length: int) -> np.ndarray:
+    """Where the sample of each window starts: at its smallest seed, the first one of equals."""
+    low = np.uint64(0xFFFFFFFF)
+    return (_smallest((seeds & ~low) | np.arange(len(seeds), dtype=np.uint64), length - SEED + 1) & low).astype(np.int64)
+
+
 def _blocks(data: np.ndarray, ends: np.ndarray, length: int) -> list[np.ndarray]:
-    """Seed, content hash, start and end of each block of windows with the same sample."""
-    found = [[np.empty(0, kind)] for kind in ("u8", "u8", "i8", "i8")]
+    """Seed, content hash, start, end and sides of each block of windows with the same sample.
+
+    Any window reaches at least half of its free length to the left or to the right of the seed, so
+    blocks that have one in common agree in one of their sides: the hashes (16 bits each) of what stands there.
+    """
+    found = [[np.empty(0, kind)] for kind in ("u8", "u8", "i8", "i8", "u8")]
+    half = (length - SEED) // 2
     for at, seeds, windows, whole in _slices(data, ends, length):
-        low = np.uint64(0xFFFFFFFF)
-        ranked = (seeds & ~low) | np.arange(len(seeds), dtype=np.uint64)
-        sample = (_smallest(ranked, length - SEED + 1) & low).astype(np.int64)
+        sample = _samples(seeds, length)
         sample[~whole] = -1
         change = np.flatnonzero(np.diff(sample)) + 1
         first, last = np.r_[0, change], np.r_[change, len(sample)] - 1
         first, last = first[whole[first]], last[whole[first]]
         content = _mix(_mix(windows[first] * _ODD + windows[last]) + (last - first).astype(np.uint64))
-        for column, values in zip(found, (seeds[sample[first]], content, at + first, at + last + length)):
+        middle, low = sample[first], np.uint64(0xFFFF)
+        left = np.where(middle >= half, seeds[middle - half], content) & low
+        right = np.where(middle + half < len(seeds), seeds[np.minimum(middle + half, len(seeds) - 1)], content) & low
+        for column, values in zip(found, (seeds[middle], content, at + first, at + last + length, left << np.uint64(16) | right)):
             column.append(values)
     return [np.concatenate(column) for column in found]
 
 
-def _single_windows(data: np.ndarray, ends: np.ndarray, length: int) -> list[np.ndarray]:
-    """The same for each window by itself."""
-    found = [[np.empty(0, kind)] for kind in ("u8", "u8", "i8", "i8")]
+def _single_windows(data: np.ndarray, ends: np.ndarray, length: int, on_left: np.ndarray, on_right: np.ndarray) -> list[np.ndarray]:
+    """The same for single windows, which have no sides: those of each block that reach far to a side on which it agrees."""
+    found = [[np.empty(0, kind)] for kind in ("u8", "u8", "i8", "i8", "u8")]
     for at, seeds, windows, whole in _slices(data, ends, length):
         first = np.flatnonzero(whole)
-        for column, values in zip(found, (seeds[first], windows[first], at + first, at + first + length)):
+        block = np.searchsorted(ends, at + first, "right")
+        far_left = _samples(seeds, length)[first] - first >= (length - SEED) // 2
+        first = first[np.where(far_left, on_left[block], on_right[block])]
+        for column, values in zip(found, (seeds[first], windows[first], at + first, at + first + length, np.zeros(len(first), "u8"))):
             column.append(values)
     return [np.concatenate(column) for column in found]
 
@@ -123,7 +138,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rows(batch: pa.RecordBatch, owner: np.ndarray, seed: np.ndarray, content: np.ndarray,
-          start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+          start: np.ndarray, end: np.ndarray, sides: np.ndarray) -> pa.RecordBatch:
     """Blocks as rows; those equal to an earlier one of the batch are merged to stretches without content.
 
     Settling these at once keeps text that is copied everywhere from gathering in one task.
@@ -142,13 +157,14 @@ def _rows(batch: pa.RecordBatch, owner: np.ndarray, seed: np.ndarray, content: n
     return pa.RecordBatch.from_arrays(
         [pa.array(seed), pa.array(content[rows].view(np.int64), mask=settled),
          batch.column("id").take(pa.array(owner[rows])), batch.column("variant").take(pa.array(owner[rows])),
-         pa.array(start[rows].astype(np.int32)), pa.array(np.r_[end[kept], end[again[closing]]].astype(np.int32))],
-        names=["seed", "content", "id", "variant", "start", "end"])
+         pa.array(start[rows].astype(np.int32)), pa.array((np.r_[end[kept], end[again[closing]]] - start[rows]).astype(np.int32)),
+         pa.array(sides[rows].astype(np.uint32).view(np.int32))],
+        names=["seed", "content", "id", "variant", "start", "size", "sides"])
 
 
 def _merged(spans: list[dict]) -> list[list[int]]:
     runs: list[list[int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for start, end in sorted((span["start"], span["start"] + span["size"]) for span in spans):
         if runs and start <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         else:
@@ -178,9 +194,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, text: str = "
         for batch in filter(len, batches):
             batch = _in_order(batch)
             data, offsets = _bytes_of(batch.column("text"))
-            seed, content, start, end = _blocks(data, offsets[1:], length)
+            seed, content, start, end, sides = _blocks(data, offsets[1:], length)
             owner = np.searchsorted(offsets, start, "right") - 1
-            yield _rows(batch, owner, seed, content, start - offsets[owner], end - offsets[owner])
+            yield _rows(batch, owner, seed, content, start - offsets[owner], end - offsets[owner], sides)
 
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -189,16 +205,17 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, text: str = "
             spans = batch.column("spans")
             owners = np.repeat(np.arange(len(batch)), spans.value_lengths().to_numpy())
             places = spans.flatten()
-            starts, ends = (places.field(name).to_numpy().astype(np.int64) for name in ("start", "end"))
+            starts, sizes = (places.field(name).to_numpy().astype(np.int64) for name in ("start", "size"))
+            sides = [places.field(name).to_numpy(zero_copy_only=False) for name in ("same_left", "same_right")]
             order = np.lexsort((starts, owners))
-            owners, starts, sizes = owners[order], starts[order], (ends - starts)[order]
+            owners, starts, sizes = owners[order], starts[order], sizes[order]
             borders = np.r_[0, np.cumsum(sizes)]
             shift = offsets[owners] + starts - borders[:-1]
             pieces = data[np.arange(borders[-1]) + np.repeat(shift, sizes)]
-            seed, content, start, end = _single_windows(pieces, borders[1:], length)
+            seed, content, start, end, sides = _single_windows(pieces, borders[1:], length, *[side[order] for side in sides])
             piece = np.searchsorted(borders, start, "right") - 1
             inside = starts[piece] - borders[piece]
-            yield _rows(batch, owners[piece], seed, content, start + inside, end + inside)
+            yield _rows(batch, owners[piece], seed, content, start + inside, end + inside, sides)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,28 +233,37 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, text: str = "
                 [batch.column("document"), *[pa.array(values, pa.int64()) for values in (sizes, removed, counts)], pa.array(kept, pa.binary())],
                 names=["document", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    content = documents[text]
-    texts = bounded_batches(documents.select(documents[doc_id].cast("long").alias("id"), F.hash(content).alias("variant"), content.alias("text")))
-    found = f"seed int, content long, {_PLACES}"
+    rows = bounded_batches(documents.select(
+        F.struct(documents[doc_id].cast("long").alias("id"), F.hash(documents[text]).alias("variant")).alias("own"),
+        documents[text].alias("text"), packed(documents, carry).alias("document")))
+    found = "seed int, content long, id long, variant int, start int, size int, sides int"
+    place = ["id", "variant", "start", "size"]
 
-    by_seed = Window.partitionBy("seed").orderBy("content", "id", "variant", "start")
+    by_seed = (Window.partitionBy("seed").orderBy("content", "id", "variant", "start")
+               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     by_content = Window.partitionBy("seed", "content").orderBy("id", "variant", "start")
-    whole = by_seed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     repeats = F.col("content").isNull() | (F.rank().over(by_content) > 1)
+    first = F.when(~F.col("repeats"), F.col("content"))
+
+    def differ(window: WindowSpec) -> Column:
+        return F.coalesce(F.min(first).over(window) != F.max(first).over(window), F.lit(False))
+
+    left, right = F.shiftright("sides", 16), F.col("sides").bitwiseAND(0xFFFF)
     blocks = persisted(
-        texts.mapInArrow(sample, found)
-        .withColumn("mixed", F.min("content").over(whole) != F.max("content").over(whole))
-        .withColumn("repeats", repeats).where("repeats or mixed").select("id", "variant", "start", "end", "repeats"), "repeated-blocks")
+        rows.select("own.id", "own.variant", "text").mapInArrow(sample, found)
+        .withColumn("mixed", F.min("content").over(by_seed) != F.max("content").over(by_seed))
+        .withColumn("repeats", repeats).where("repeats or mixed")
+        .withColumn("same_left", differ(Window.partitionBy("seed", left)))
+        .withColumn("same_right", differ(Window.partitionBy("seed", right)))
+        .where("repeats or same_left or same_right").select(*place, "repeats", "same_left", "same_right"), "repeated-blocks")
 
     own = F.struct("id", "variant").alias("own")
-    spans = F.collect_set(F.struct("start", "end")).alias("spans")  # rows that repeat a document find each place again
-    unclear = blocks.where("not repeats").groupBy(own).agg(spans)
-    windows = (texts.select(own, "text").join(unclear, "own").select("own.id", "own.variant", "text", "spans")
+    # Sets, as rows that repeat a document find each place again.
+    unclear = blocks.where("not repeats").groupBy(own).agg(F.collect_set(F.struct("start", "size", "same_left", "same_right")).alias("spans"))
+    # The unused column keeps this shuffle of the texts equal to the one below, so that Spark runs it once.
+    windows = (rows.join(unclear, "own").select("own.id", "own.variant", "text", "spans", "document")
                .mapInArrow(take_apart, found).withColumn("repeats", repeats).where("repeats"))
-    removed = blocks.where("repeats").select("id", "variant", "start", "end").union(windows.select("id", "variant", "start", "end"))
-
-    rows = documents.select(F.struct(documents[doc_id].cast("long").alias("id"), F.hash(content).alias("variant")).alias("own"),
-                            content.alias("text"), packed(documents, carry).alias("document"))
-    rows = rows.join(removed.groupBy(own).agg(spans), "own", "left").select("document", "text", "spans")
+    removed = blocks.where("repeats").select(place).union(windows.select(place))
+    rows = rows.join(removed.groupBy(own).agg(F.collect_set(F.struct("start", "size")).alias("spans")), "own", "left").select("document", "text", "spans")
     schema = (rows.select("document").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
     return rows.mapInArrow(cut, schema)
