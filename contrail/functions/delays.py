@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Left-closed class edges in minutes: below -15 is class 0, [-15, 0) class 1,
-# [0, 30) class 2, 30 and above class 3. -0.0 compares equal to 0, so class 2.
-DELAY_SPLITS = [float("-inf"), -15.0, 0.0, 30.0, float("inf")]
-
 # Display names of the four classes, as shown to users.
 CLASS_LABELS = {
     0: "Early (15+ Minutes Early)",
@@ -20,7 +16,10 @@ UNKNOWN_LABEL = "Unknown"
 
 
 def delay_class(minutes: Column) -> Column:
-    """Class 0-3 of a delay in minutes as an int; null stays null."""
+    """Class 0-3 of a delay in minutes as an int; null stays null.
+
+    Classes start at -15, 0 and 30 minutes, each edge included; -0.0 equals 0.
+    """
     return (F.when(minutes < -15, 0).when(minutes < 0, 1).when(minutes < 30, 2)
             .when(minutes.isNotNull(), 3)).cast("int")
 

@@ -15,24 +15,30 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
 
-# The parser stops after the first JSON value, so the shape of the whole text is
-# checked as well: one object, array or string spanning it, or one literal.
-_JSON_SPACE = "[ \\t\\r\\n]*"
-_WHOLE_OBJECT = f"(?s)^{_JSON_SPACE}\\{{.*\\}}{_JSON_SPACE}$"
-_WHOLE_VALUE = (f"(?s)^{_JSON_SPACE}(\\{{.*\\}}|\\[.*\\]|\".*\"|true|false|null|"
-                f"-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?){_JSON_SPACE}$")
+def _in_array(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
+def _in_object(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+
+
+# The parser stops after the first JSON value and ignores what follows. Text that
+# parses both between brackets and as the value of a key is exactly one value:
+# whatever could end one of the two early is an error in the other.
+
 def parse_object(text: Column) -> Column:
-    """Parse text as JSON; null unless the whole text is one JSON object."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(_WHOLE_OBJECT) & parsed.isNotNull(), parsed)
+    """Parse text as JSON; null unless the whole text is one JSON object.
+
+    Of a repeated key the last value counts (see :func:`contrail.session.pin_settings`).
+    """
+    is_object = text.rlike(r"^[ \t\r\n]*\{") & _in_object(text).isNotNull()
+    return F.when(is_object, F.variant_get(_in_array(text), "$[0]", "variant"))
 
 
 def is_json(text: Column) -> Column:
     """True when the whole text is one JSON document (object, array, string, number, literal)."""
-    valid = F.try_parse_json(text).isNotNull() & text.rlike(_WHOLE_VALUE)
-    return F.coalesce(valid, F.lit(False))
+    return F.coalesce(_in_object(text).isNotNull() & _in_array(text).isNotNull(), F.lit(False))
 
 
 def _path(key: str | tuple[str, ...]) -> str:

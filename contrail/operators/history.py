@@ -317,18 +317,11 @@ def _tail_legs(flights: DataFrame) -> DataFrame:
         "*", F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("before"),
         F.lag("Dest").over(day).alias("lag_dest"), F.lag("ArrDelay").over(day).alias("lag_arr_delay"),
         F.lag("arr_min").over(day).alias("lag_arr_min"))
-    # Legs repeated more than one chunk's worth are cut into chunks that are
-    # spread over tasks before expanding; all other legs expand where they are.
-    few = ranked.where(F.col("copies") <= COPY_CHUNK).withColumn("chunk", F.lit(0).cast("bigint"))
-    many = (ranked.where(F.col("copies") > COPY_CHUNK)
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      F.floor((F.col("copies") - 1) / COPY_CHUNK).cast("bigint"))))
-            .repartition("TailNum", "FlightDate", "chunk"))
+    last_chunk = F.floor((F.col("copies") - 1) / COPY_CHUNK).cast("bigint")
+    chunks = ranked.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk))).hint("rebalance")
     copy_no = F.col("chunk") * COPY_CHUNK + F.col("j")
-    expanded = few.unionByName(many).withColumn(
-        "j", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                  F.least(F.lit(COPY_CHUNK).cast("bigint"),
-                                          F.col("copies") - F.col("chunk") * COPY_CHUNK))))
+    in_chunk = F.least(F.lit(COPY_CHUNK).cast("bigint"), F.col("copies") - F.col("chunk") * COPY_CHUNK)
+    expanded = chunks.withColumn("j", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk)))
     first = copy_no == 1
     return expanded.select(
         *FLIGHT_COLUMNS, "dep_min", "arr_min",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.calendar import calendar_fields, parse_flight_date
 from contrail.functions.delays import class_label, delay_class
-from contrail.functions.json_values import is_json, message_text, parse_object
+from contrail.functions.json_values import is_json, json_kind, message_text, parse_object
 from contrail.model.vocabulary import route
 from contrail.operators.sequences import last_value_asof
 from contrail.sources.schemas import struct_of
@@ -21,15 +21,12 @@ REJECT_REASONS = ["not_object", "missing_uuid", "bad_number", "bad_code", "bad_d
 
 # Keys of request and response messages with their JSON types. The JSON reader
 # leaves a field null when its token has another type (a number written as a
-# string, a fraction where an integer is expected); non-numeric tokens such as
-# "NaN" are not numbers.
+# string, a fraction where an integer is expected), but it reads any token as text,
+# so :func:`text` checks the type. Non-numeric tokens such as "NaN" are not numbers.
 MESSAGE_FIELDS = struct_of(
     "UUID string, Carrier string, Origin string, Dest string, FlightNum string, FlightDate string, "
     "Timestamp string, Route string, DepDelay double, Distance double, Prediction double, "
     "DayOfWeek int, DayOfMonth int, DayOfYear int")
-_TEXT_KEYS = [f.name for f in MESSAGE_FIELDS.fields if f.dataType.simpleString() == "string"]
-# The text keys read as numbers: a value found here was a JSON number, not a string.
-_NUMBER_PROBE = struct_of(", ".join(f"{k} double" for k in _TEXT_KEYS))
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 
@@ -38,8 +35,7 @@ def with_text(topic: DataFrame) -> DataFrame:
     object) and the typed fields read by :func:`text`, :func:`number` and :func:`integer`."""
     text = message_text(F.col("value"))
     decoded = F.struct(text.alias("text"), parse_object(text).alias("obj"),
-                       F.from_json(text, MESSAGE_FIELDS, _JSON_OPTIONS).alias("fields"),
-                       F.from_json(text, _NUMBER_PROBE, _JSON_OPTIONS).alias("numbers"))
+                       F.from_json(text, MESSAGE_FIELDS, _JSON_OPTIONS).alias("fields"))
     # Expanding a one-element array makes the decoding one step of its own: the
     # text is parsed once per message, and filters on the decoded fields are not
     # pushed below it (which would parse the text again for every field they use).
@@ -48,7 +44,7 @@ def with_text(topic: DataFrame) -> DataFrame:
 
 def text(key: str) -> Column:
     """The key's value if the message is an object and the value a JSON string, else null."""
-    return F.when(F.col("obj").isNotNull() & F.col(f"numbers.{key}").isNull(), F.col(f"fields.{key}"))
+    return F.when(json_kind(F.col("obj"), key) == "STRING", F.col(f"fields.{key}"))
 
 
 def nonempty(key: str) -> Column:

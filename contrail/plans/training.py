@@ -22,7 +22,7 @@ from contrail.model.vocabulary import category_vocabularies as build_vocabularie
 from contrail.model.vocabulary import apply_indexers, indexer_from_vocabularies, with_route
 from contrail.operators import features as feats
 from contrail.plans.exports import FEATURE_EXPORT, read_json_export
-from contrail.session import table_path, use_utc, work_root
+from contrail.session import table_path, pin_settings, work_root
 from contrail.sources.feature_lines import decode_feature_lines, skipped_feature_lines
 from contrail.sources.files import fingerprint, path_exists, write_marker
 from contrail.sources.tables import read_table
@@ -113,9 +113,12 @@ class TrainingReport:
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> TrainingReport:
-    """Fit (or reuse) the classifier and build its reports."""
-    model, folder = _fit_or_load(spark, data_dir, "delay-classifier",
-                                 lambda: clf.fit_classifier(training_rows(spark, data_dir)))
+    """Fit the classifier, replace the saved one that scoring jobs load, and build the reports."""
+    folder = _model_dir(spark, data_dir, "delay-classifier")
+    model = clf.fit_classifier(training_rows(spark, data_dir))
+    clf.save_classifier(model, folder)
+    write_marker(spark, f"{folder}/_FITTED")
+    _fitted[folder] = model
     scored = clf.score(model, training_rows(spark, data_dir))
     return TrainingReport(model, folder, feature_null_profile(spark, data_dir),
                           clf.class_counts(scored), clf.accuracy(scored))
@@ -143,14 +146,14 @@ def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of training rows the fitted classifier predicts correctly."""
-    return train_classifier(spark, data_dir).accuracy
+    return clf.accuracy(clf.score(classifier_model(spark, data_dir), training_rows(spark, data_dir)))
 
 
-def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_predictions(spark: SparkSession, data_dir: str, fraction: float = PREVIEW_FRACTION) -> DataFrame:
     """The six earliest-departing rows of a small keyed sample, scored, beside their labels."""
     model = classifier_model(spark, data_dir)
     rows = training_rows(spark, data_dir)
-    sampled = rows.where(key_hash_sample(F.col("line_no"), PREVIEW_SEED, PREVIEW_FRACTION))
+    sampled = rows.where(key_hash_sample(F.col("line_no"), PREVIEW_SEED, fraction))
     first = sampled.orderBy(F.col("CRSDepTime").asc_nulls_last(), F.col("line_no")).limit(PREVIEW_ROWS)
     return clf.score(model, first).select(
         "line_no", "CRSDepTime", "Carrier", "Origin", "Dest", "DepDelay", "ArrDelay",
@@ -217,7 +220,7 @@ def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_feature_lines(spark, data_dir)
     model, _ = _fit_or_load(spark, data_dir, "delay-regressor",
                             lambda: reg.fit_regressor(reg.regression_rows(parsed)))
-    use_utc(spark)
+    pin_settings(spark)
     requests = with_request_calendar(read_table(spark, data_dir, "queued_requests"))
     day = parse_flight_date(F.col("FlightDate"))
     scorable = requests.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()

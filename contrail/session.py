@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-UTC = "UTC"
+PINNED = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def build_session(master: str | None = None, app_name: str = "contrail",
@@ -25,7 +25,7 @@ def build_session(master: str | None = None, app_name: str = "contrail",
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.session.timeZone", UTC)
+               .config(map=PINNED)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
@@ -34,10 +34,14 @@ def build_session(master: str | None = None, app_name: str = "contrail",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; request and broker times are UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+def pin_settings(spark: SparkSession) -> None:
+    """Pin the session settings that results depend on.
+
+    Request and broker times are UTC, and JSON objects may repeat a key (the last value counts).
+    """
+    for name, value in PINNED.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def work_root(spark: SparkSession) -> str:

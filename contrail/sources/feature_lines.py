@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.calendar import utc_date
-from contrail.functions.json_values import parse_object
+from contrail.functions.json_values import json_kind, parse_object
 from contrail.sources.schemas import struct_of
 
 # Field types as written in the export. Numbers and integers are read by the
@@ -16,9 +16,6 @@ EXPORT_FIELDS = struct_of(
     "ArrDelay double, CRSArrTime string, CRSDepTime string, Carrier string, DayOfMonth int, DayOfWeek int, "
     "DayOfYear int, DepDelay double, Dest string, Distance double, FlightDate string, FlightNum string, "
     "Origin string")
-TEXT_FIELDS = [f.name for f in EXPORT_FIELDS.fields if f.dataType.simpleString() == "string"]
-# The same text fields read as numbers: a value found here was a JSON number, not a string.
-NUMBER_PROBE = struct_of(", ".join(f"{name} double" for name in TEXT_FIELDS))
 # Non-numeric tokens such as NaN are not numbers.
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
@@ -29,19 +26,17 @@ def decode_feature_lines(lines: DataFrame) -> DataFrame:
     Lines that are blank or not a JSON object are dropped (see
     :func:`skipped_feature_lines`). Each line is parsed once into a typed
     struct; a value of another type than its field's is null in that column
-    only (a number where text is expected is detected by reading the text
-    fields once more as numbers). ``CRSDepTime``/``CRSArrTime`` are offset instants; ``FlightDate`` is an
+    only. ``CRSDepTime``/``CRSArrTime`` are offset instants; ``FlightDate`` is an
     offset instant turned into its UTC date.
     """
     value = F.col("value")
-    decoded = F.struct(parse_object(value).alias("obj"), F.from_json(value, EXPORT_FIELDS, JSON_OPTIONS).alias("s"),
-                       F.from_json(value, NUMBER_PROBE, JSON_OPTIONS).alias("n"))
+    decoded = F.struct(parse_object(value).alias("obj"), F.from_json(value, EXPORT_FIELDS, JSON_OPTIONS).alias("s"))
     # Expanding a one-element array makes decoding a step of its own, so each
     # line is parsed once even when later filters use many of its fields.
     parsed = lines.select("line_no", F.inline(F.array(decoded))).where(F.col("obj").isNotNull())
 
     def text(name):
-        return F.when(F.col(f"n.{name}").isNull(), F.col(f"s.{name}"))
+        return F.when(json_kind(F.col("obj"), name) == "STRING", F.col(f"s.{name}"))
 
     def instant(name):
         raw = text(name)

@@ -32,10 +32,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def content_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of a file or folder."""
-    fs, p = _fs_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
+def join_parts(spark: SparkSession, folder: str) -> None:
+    """Join the part files that a job has just written to ``folder`` into one, in order.
+
+    Plain, gzip and bzip2 text stays readable when concatenated. Bytes are copied
+    as they are, through a small buffer. ``_SUCCESS`` is absent in the meantime.
+    """
+    fs, root = _fs_path(spark, folder)
+    jvm = spark.sparkContext._jvm
+    parts = sorted((name for name in list_names(spark, folder) if name.startswith("part-")),
+                   key=lambda name: int(name.split("-")[1]))
+    if len(parts) < 2:
+        return
+    path = jvm.org.apache.hadoop.fs.Path
+    fs.delete(path(root, "_SUCCESS"), False)
+    joined = path(root, "_joined")
+    out = fs.create(joined, True)
+    try:
+        for name in parts:
+            source = fs.open(path(root, name))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    for name in parts:
+        fs.delete(path(root, name), False)
+    fs.rename(joined, path(root, parts[0]))
+    write_marker(spark, f"{folder}/_SUCCESS")
 
 
 def fingerprint(spark: SparkSession, path: str, *extra: object) -> str:

@@ -4,15 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.session import table_path, use_utc
-from contrail.sources.files import content_bytes
+from contrail.session import table_path, pin_settings
 from contrail.sources.schemas import TABLE_SCHEMAS
 
-# Tables at least this large are spread over all cores when the scan would
-# give fewer partitions than that (a single file with one row group is read
-# by one task). Large tables made of many files already have enough splits.
-SPREAD_MIN_BYTES = 1 << 20
-# Tables of JSON text: decoding dominates their cost, so they are always spread.
+# Tables of JSON text: decoding dominates their cost, so they are spread over all cores.
 TEXT_TABLES = {"feature_lines", "distance_lines", "request_messages", "response_messages"}
 
 
@@ -24,12 +19,9 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
-    use_utc(spark)
-    path = table_path(data_dir, name)
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    if name in TEXT_TABLES or content_bytes(spark, path) >= SPREAD_MIN_BYTES:
-        return spread(df)
-    return df
+    pin_settings(spark)
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,10 +87,29 @@ def test_delay_classes_and_labels(spark):
 
 def test_json_checks_cover_the_whole_text(spark):
     from contrail.functions.json_values import is_json, parse_object
-    cases = ['{"a": 1}', ' {"a": 1}\n', '{"a": 4} trailing', '[1, 2]', '"s"', '5', '-1.5e3', 'true', 'null',
-             '{"a": 1', 'ping', '', '  ', '5 6', None]
+    from contrail.session import pin_settings
+    pin_settings(spark)
+    objects = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1, "a": 2}', '{}']
+    others = ['[1, 2]', '"s"', '5', '-1.5e3', 'true', 'null']
+    broken = ['{"a": 4} trailing', '{"a": 4}}', '{"a": 4} junk }', '{"a": 4} {"b": 2}', '{"a": 4},{"b": 2}', '{"a": 4}],[{"b": 2}',
+              '{"a": 4}},{"b":{"c": 2}', '{"a": 4},"b":{"c": 2}', '{"a": 1', '1],[2', '1,2', '[1]]', 'ping', '', '  ', '5 6', None]
+    cases = objects + others + broken
     df = spark.createDataFrame([(c,) for c in cases], "t string")
-    rows = df.select(is_json(F.col("t")).alias("j"), parse_object(F.col("t")).isNotNull().alias("o")).collect()
-    assert [r.j for r in rows] == [True, True, False, True, True, True, True, True, True,
-                                   False, False, False, False, False, False]
-    assert [r.o for r in rows] == [True, True, False] + [False] * 12
+    rows = df.select("t", is_json(F.col("t")).alias("j"), parse_object(F.col("t")).isNotNull().alias("o")).collect()
+    assert [r.t for r in rows if r.j] == objects + others
+    assert [r.t for r in rows if r.o] == objects
+
+
+def test_text_fields_take_only_json_strings(spark):
+    # The messages and lines are made up for the test.
+    from contrail.operators.messages import text, with_text
+    from contrail.session import pin_settings
+    from contrail.sources.feature_lines import decode_feature_lines
+    pin_settings(spark)
+    values = ['"AA"', 'true', '5', '["x"]', '{"a": 1}', 'null', '"BB", "Carrier": "CC"']
+    lines = spark.createDataFrame([(i, '{"Carrier": %s, "Distance": 2}' % v) for i, v in enumerate(values)], "line_no long, value string")
+    want = ["AA", None, None, None, None, None, "CC"]
+    messages = with_text(lines.select("line_no", F.col("value").cast("binary").alias("value")))
+    assert [r.c for r in messages.orderBy("line_no").select(text("Carrier").alias("c")).collect()] == want
+    assert [(r.Carrier, r.Distance) for r in decode_feature_lines(lines).orderBy("line_no").collect()] == [(c, 2.0) for c in want]
+

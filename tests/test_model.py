@@ -24,6 +24,15 @@ def test_class_counts_and_accuracy_laws(spark, mid_dir):
     assert acc.accuracy >= largest_share + 0.10
 
 
+def test_training_replaces_the_model_that_scoring_loads(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    first = training.train_classifier(spark, small)
+    second = training.train_classifier(spark, small)
+    assert first.model_dir == second.model_dir and first.model.uid != second.model.uid
+    assert PipelineModel.load(second.model_dir).uid == second.model.uid
+    assert training.classifier_model(spark, small).uid == second.model.uid
+
+
 def test_reloaded_model_predicts_identically(spark, mid_dir, tmp_path):
     model = training.classifier_model(spark, mid_dir)
     path = str(tmp_path / "model")
@@ -43,7 +52,9 @@ def test_category_changes_can_change_prediction(spark, mid_dir):
                         .withColumn("Dest", F.lit("??"))).select("line_no", F.col("Prediction").alias("b"))
     predictions = swapped.select("b").distinct().collect()
     assert all(p.b in (0.0, 1.0, 2.0, 3.0) for p in predictions)
-    assert base.join(swapped, "line_no").count() == 300
+    both = base.join(swapped, "line_no").collect()
+    assert len(both) == 300
+    assert any(r.a != r.b for r in both)
 
 
 def test_holdout_confusion_laws(spark, mid_dir):
@@ -61,8 +72,8 @@ def test_holdout_confusion_laws(spark, mid_dir):
 
 
 def test_preview_is_keyed_sample_in_departure_order(spark, mid_dir):
-    rows = training.preview_predictions(spark, mid_dir).collect()
-    assert len(rows) <= 6
+    rows = training.preview_predictions(spark, mid_dir, fraction=0.05).collect()
+    assert len(rows) == 6
     times = [r.CRSDepTime for r in rows]
     assert times == sorted(times)
     assert all(r.Prediction in (0.0, 1.0, 2.0, 3.0) for r in rows)
