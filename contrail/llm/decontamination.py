@@ -5,7 +5,7 @@ window). Windows are compared as sequences of short shingles. One pass over the
 keeps only the positions whose shingle occurs in the benchmark; their counts order the
 shingles by rarity, and each window is looked up by its rarest shingle alone, the only
 prefix an exact containment needs. Position and length bounds and a comparison of the
-whole shingle run then settle each candidate.
+whole shingle run, by its hash, then settle each candidate.
 """
 
 from __future__ import annotations
@@ -94,16 +94,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                .where(F.col("present") == F.size("shingles"))
                .select("window_id", "width", "length", "shingles", "rarest.shingle", "rarest.offset"))
 
+    # Candidates travel alone and meet the shingles of their document once, as one list.
     runs = found.groupBy("row_id", "width").agg(F.array_sort(F.collect_list(F.struct("position", "shingle"))).alias("places"))
-    first, size = F.col("index") - F.col("offset"), F.size("shingles")
-    hits = (runs.select("row_id", "width", F.col("places.position").alias("positions"),
-                        F.col("places.shingle").alias("own"), F.posexplode("places").alias("index", "place"))
-            .withColumn("shingle", F.col("place.shingle"))
-            .join(anchors, ["width", "shingle"])
-            .where((first >= 0) & (first + size <= F.size("own")))
-            .where(F.get("positions", first + size - 1) - F.get("positions", first) == size - 1)
-            .where(F.slice("own", F.greatest(first, F.lit(0)) + 1, size) == F.col("shingles"))
-            .select("row_id", "window_id", F.get("positions", first).alias("start"), "length"))
+    candidates = (runs.select("row_id", "width", F.posexplode("places").alias("index", "place"))
+                  .select("row_id", "width", "index", "place.shingle").join(anchors, ["width", "shingle"])
+                  .select("row_id", "width", (F.col("index") - F.col("offset")).alias("first"), F.size("shingles").alias("size"),
+                          "length", "window_id").where("first >= 0")
+                  .groupBy("row_id", "width").agg(F.collect_list(F.struct("first", "size", "length", "window_id")).alias("candidates")))
+
+    def position(index: Column) -> Column:
+        return F.get("places", index)["position"]
+
+    def occurs(one: Column) -> Column:
+        unbroken = position(one["first"] + one["size"] - 1) - position(one["first"]) == one["size"] - 1
+        return unbroken & (F.xxhash64("width", F.slice("places", one["first"] + 1, one["size"])["shingle"]) == one["window_id"])
+
+    hits = runs.join(candidates, ["row_id", "width"]).select("row_id", F.inline(F.transform(
+        F.filter("candidates", occurs),
+        lambda one: F.struct(one["window_id"].alias("window_id"), position(one["first"]).alias("start"), one["length"].alias("length")))))
     hits = persisted(hits, "benchmark-hits")
 
     spans = (hits.select("row_id", "start", (F.col("start") + F.col("length")).alias("end"))
