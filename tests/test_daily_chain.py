@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from contrail.operators import history
-from contrail.plans import daily, requests
+from contrail.plans import daily, exports, requests, training
 from contrail.sources.connectors import Store
 from contrail.sources.tables import read_table
 
@@ -18,6 +18,24 @@ def test_prepared_queue_can_be_fetched(spark, sf_small, tmp_path):
     assert daily.fetch_day(spark, sf_small, day, f"{tmp_path}/daily", queue=queue) == queued.where(F.col("Timestamp").startswith(day)).count() > 0
 
 
+def test_jobs_run_as_one_chain(spark, sf_small, tmp_path):
+    base = str(tmp_path)
+    exports.export_training_features(spark, sf_small, f"{base}/features")
+    training.train_from_export(spark, f"{base}/features", f"{base}/model")
+    requests.prepare_prediction_requests(spark, sf_small, base)
+    queue = Store(path=f"{base}/request_queue")
+    day = spark.read.parquet(queue.path).select(F.min(F.substring("Timestamp", 1, 10))).first()[0]
+    fetched = daily.fetch_day(spark, sf_small, day, base, queue=queue)
+    daily.score_day(spark, sf_small, day, base, model_dir=f"{base}/model")
+    rejected = spark.read.parquet(f"{base}/rejected/day={day}").count()
+    scored = {r._id: (r.Prediction, r.FlightDate, r.Route) for r in spark.read.parquet(f"{base}/results/day={day}").collect()}
+    assert scored and len(scored) + rejected == fetched
+    for _ in range(2):
+        published = daily.publish_daily_results(spark, day, base).collect()
+        assert len(published) == len(scored)
+        assert {r._id: (r.Prediction, r.FlightDate, r.Route) for r in published} == scored
+
+
 def test_repeated_records_do_not_delay_themselves(spark, sf_small):
     flights = read_table(spark, sf_small, "flight_history").where("TailNum < 'N3'")
     once = sorted(history.tail_delay_propagation(flights.distinct()).collect())
