@@ -97,9 +97,8 @@ class _Block:
 
     def partners(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Members whose similarity with ``query`` is at least ``percent`` in a hundred."""
-        at = np.searchsorted(self.tokens, query)
-        at = at[at < len(self.tokens)] if len(self.tokens) else at
-        at = at[np.isin(self.tokens[at], query, assume_unique=True)]
+        at = np.minimum(np.searchsorted(self.tokens, query), len(self.tokens) - 1)
+        at = at[self.tokens[at] == query]
         needed = -(-percent * len(query) // 100)
         lengths = self.ends[at] - self.starts[at]
         order = np.argsort(lengths, kind="stable")

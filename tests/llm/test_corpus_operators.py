@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from contrail.llm import byte_pairs, main_text, queries
@@ -11,7 +12,7 @@ from contrail.llm.components import connected_components
 from contrail.llm.decontamination import find_contamination
 from contrail.llm.labelled_pages import LABELLED_PAGES
 from contrail.llm.line_dedup import remove_repeated_lines
-from contrail.llm.ngram_join import join_similar
+from contrail.llm.ngram_join import _Block, join_similar, shingle_set
 from contrail.llm.quality_classifier import fit_quality_model, score_documents
 from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.sharding import shard_documents
@@ -90,6 +91,20 @@ def test_similar_groups_when_clusters_are_divided(spark, monkeypatch):
     assert whole == sorted(map(tuple, join_similar(rows).collect()))
 
 
+def test_absent_shingles_do_not_add_to_the_overlap(spark, monkeypatch):
+    sets = [np.array(own, np.uint64) for own in ([10, 20, 30], [5, 8, 10, 20, 30])]
+    assert list(_Block(sets[:1]).partners(sets[1], 90)) == [] and list(_Block(sets[:1]).partners(sets[1], 60)) == [0]
+    monkeypatch.setattr("contrail.llm.ngram_join.BLOCK_SHINGLES", 3000)
+    base = [f"b{k}" for k in range(600)]
+    # Each text has eight changed words of its own, so any two are about 0.85 alike.
+    texts = [" ".join(f"c{i}x{k}" if k % 75 == i else word for k, word in enumerate(base)) for i in range(0, 48, 4)]
+    own = [set(shingle_set(text, 3).tolist()) for text in texts]
+    alike = [len(a & b) / len(a | b) for i, a in enumerate(own) for b in own[:i]]
+    assert 0.85 < min(alike) and max(alike) < 0.9
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(row.component_id == row.doc_id for row in join_similar(rows).collect())
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 1, -1)] + [(30, 31), (5, 5), (31, 30)], "a long, b long")
     assert dict(connected_components(links).collect()) == {**{i: 2 for i in range(2, 22)}, 30: 30, 31: 30}
