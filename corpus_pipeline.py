@@ -34,8 +34,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    others = join_similar(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    """The document with the smallest id of each group of near duplicates.
+
+    Near duplicates share at least 80 in a hundred of their five-word shingles.
+    """
+    others = join_similar(docs, percent=80, width=5).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

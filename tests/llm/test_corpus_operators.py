@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from contrail.llm import byte_pairs, main_text, queries
 from contrail.llm.components import connected_components
 from contrail.llm.decontamination import find_contamination
@@ -105,6 +106,17 @@ def test_absent_shingles_do_not_add_to_the_overlap(spark, monkeypatch):
     assert all(row.component_id == row.doc_id for row in join_similar(rows).collect())
 
 
+def test_corpus_keeps_one_of_near_copies(spark):
+    """Six changed words of 300 leave 0.82 of the five-word shingles, but less than 0.9 of the three-word ones."""
+    base = [f"b{k}" for k in range(300)]
+    near = [f"c{k}" if k % 50 == 25 else word for k, word in enumerate(base)]
+    far = [f"d{k}" if k % 20 == 10 else word for k, word in enumerate(base)]
+    rows = [(1, " ".join(base), "en"), (2, " ".join(near), "en"), (3, " ".join(far), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_similar(spark, docs, "").collect())) == [rows[0], rows[2]]
+    assert all(row.component_id == row.doc_id for row in join_similar(docs).collect())
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 1, -1)] + [(30, 31), (5, 5), (31, 30)], "a long, b long")
     assert dict(connected_components(links).collect()) == {**{i: 2 for i in range(2, 22)}, 30: 30, 31: 30}
