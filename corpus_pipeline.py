@@ -36,10 +36,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Near duplicates share at least 80 in a hundred of their five-word shingles.
+    Near duplicates share at least 80 in a hundred of their five-word shingles; null and blank
+    texts have none. Rows that repeat both id and text are one document, of which one row
+    stays. A null id comes after all others; different texts may share an id.
     """
-    others = join_similar(docs, percent=80, width=5).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("document_key", F.xxhash64("doc_id", "text"))
+    groups = (join_similar(keyed, percent=80, width=5, doc_id="document_key")
+              .select(F.col("doc_id").alias("document_key"), "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "document_key")).alias("first")
+    kept = (keyed.select("document_key", "doc_id").distinct().join(groups, "document_key")
+            .groupBy("component_id").agg(first).select("first.document_key"))
+    return keyed.dropDuplicates(["document_key"]).join(kept, "document_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -117,6 +117,14 @@ def test_corpus_keeps_one_of_near_copies(spark):
     assert all(row.component_id == row.doc_id for row in join_similar(docs).collect())
 
 
+def test_corpus_keeps_one_row_of_repeated_documents(spark):
+    rows = [(3, LONG), (3, LONG), (5, LONG), (None, LONG), (3, SENTENCES[0]), (None, SENTENCES[1]), (None, SENTENCES[1]),
+            (None, SENTENCES[1] + " "), (7, None), (7, None), (8, None), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((row.doc_id, (row.text or "").strip() or row.text) for row in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect())
+    assert got == Counter([(3, LONG), (3, SENTENCES[0]), (None, SENTENCES[1]), (7, None), (8, None), (None, None), (9, "")])
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20, 1, -1)] + [(30, 31), (5, 5), (31, 30)], "a long, b long")
     assert dict(connected_components(links).collect()) == {**{i: 2 for i in range(2, 22)}, 30: 30, 31: 30}
