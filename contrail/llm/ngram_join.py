@@ -2,7 +2,8 @@
 
 Equal sets are joined first, so each is searched once. To bring possible partners together,
 every set is divided into parts by the hash of its shingles, one part more than two linked
-sets can differ in; linked sets therefore share a whole part. Inside the small clusters
+sets can differ in; linked sets therefore share a whole part, and mostly a known number of
+them, so a chance match of few parts does not count. Inside the small clusters
 this gives, a T-occurrence search settles the links: short inverted lists are merged, long
 ones probed by binary search, and documents that reach the required overlap are kept.
 """
@@ -16,7 +17,7 @@ from math import ceil, exp, floor, log, sqrt
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.columns import bounded_batches, persisted
@@ -51,18 +52,19 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def part_signatures(own: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, of which linked but unequal sets share at least one.
+def part_signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of the parts of a set, and how many of them it shares at least with any linked but unequal set.
 
     The number of parts depends on the size group alone. A set close to the next group also
     gets that group's parts. Some parts more than needed allow for empty ones, which have no
     signature; only a set with unusually many empty parts gets one for each of these too.
+    Where fewer are empty, the parts left over are shared as well.
     """
     size = len(own)
     if not size:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), 1
     group = floor(log(size) / log(_GROWTH) + 1e-9)
-    found = [np.empty(0, np.uint64)]
+    found, certain = [np.empty(0, np.uint64)], []
     for number in (group, group + 1):
         smallest, largest = ceil(_GROWTH ** number - 1e-6), ceil(_GROWTH ** (number + 1) - 1e-6)
         if number > group and 100 * size < percent * smallest:
@@ -78,9 +80,11 @@ def part_signatures(own: np.ndarray, percent: int) -> np.ndarray:
         filled = np.diff(np.append(starts, size)) > 0
         sums = np.add.reduceat(_mixed(own ^ _ODD[2]), starts[filled])
         found.append(_mixed(sums + _mixed(edges[filled] + np.uint64(number + 1))))
-        if parts - filled.sum() > spare:
+        empty = parts - int(filled.sum())
+        certain.append(max(1, 1 + spare - empty))
+        if empty > spare:
             found.append(_mixed(edges[~filled] + np.uint64(number + 1)))
-    return np.concatenate(found)
+    return np.concatenate(found), min(certain, default=1)
 
 
 class _Block:
@@ -156,11 +160,23 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict
         yield rows
 
 
+def _part_links(sets: DataFrame) -> DataFrame:
+    """Nodes that share parts with others, each with the smallest node that has the same part.
+
+    A node that shares fewer parts than it would with a linked one (``certain``) is left out.
+    """
+    parts = sets.select("node", "certain", F.explode("parts").alias("part"))
+    shared = persisted(parts.groupBy("part").count().where("count > 1").select("part"), "shared-parts")
+    held = persisted(parts.join(shared, "part"), "part-holders")
+    able = held.groupBy("node").agg(F.count("*").alias("held"), F.min("certain").alias("certain")).where("held >= certain")
+    held = held.join(able.select("node"), "node").select("node", "part")
+    first = held.groupBy("part").agg(F.min("node").alias("first"))
+    return held.join(first, "part").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """Nodes that share a part with another one, and the cluster this puts them in."""
-    parts = sets.select("node", F.explode("parts").alias("part"))
-    first = F.first("node").over(Window.partitionBy("part").orderBy("node"))
-    return connected_components(parts.select(F.col("node").alias("a"), first.alias("b")))
+    return connected_components(_part_links(sets))
 
 
 def join_similar(documents: DataFrame, percent: int = 90, width: int = 3, text: str = "text",
@@ -176,11 +192,13 @@ def join_similar(documents: DataFrame, percent: int = 90, width: int = 3, text:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(value.as_py() or "", width) for value in batch.column("text")]
+            signed = [part_signatures(own, percent) for own in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()),
                 pa.array([hashlib.blake2b(own, digest_size=16).digest() if len(own) else None for own in sets], pa.binary()),
-                pa.array([part_signatures(own, percent).view(np.int64) for own in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "parts"])
+                pa.array([parts.view(np.int64) for parts, _ in signed], pa.list_(pa.int64())),
+                pa.array([certain for _, certain in signed], pa.int32())],
+                names=["doc_id", "n_shingles", "digest", "parts", "certain"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,9 +224,9 @@ def join_similar(documents: DataFrame, percent: int = 90, width: int = 3, text:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), nodes[query])), pa.array(found)], names=["a", "b"])
 
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = persisted(bounded_batches(source).mapInArrow(describe, "doc_id long, n_shingles long, digest binary, parts array<long>"), "shingle-parts")
+    described = persisted(bounded_batches(source).mapInArrow(describe, "doc_id long, n_shingles long, digest binary, parts array<long>, certain int"), "shingle-parts")
     nodes = described.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("parts").alias("parts"))
+        F.min("doc_id").alias("node"), F.first("parts").alias("parts"), F.first("certain").alias("certain"))
     clusters = persisted(_candidates(nodes), "similar-clusters").withColumnRenamed("component", "cluster")
 
     members = persisted(source.join(clusters, F.col("doc_id") == F.col("node")).select("cluster", "node", "text")
