@@ -18,11 +18,14 @@ from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.sharding import shard_documents
 from contrail.llm.suffix_dedup import remove_repeated_bytes
 from contrail.llm.warc import archive_pages
+from contrail.llm.word_pieces import encode_words
 from contrail.session import table_path
 
 
 #: Rank file of the multilingual byte-level vocabulary, inside the tokenizer folder.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Tokenizer file of the vocabulary with word ends.
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,6 +71,14 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
                     F.lower(F.hex("decoded")).alias("decoded_sha256")))
 
 
+def word_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of each document in the vocabulary with word ends and the text they decode to, as digests."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+    return (encode_words(_table(spark, data_dir, "documents"), vocabulary, carry=["doc_id"], digests=True)
+            .select("document.doc_id", "n_tokens", F.lower(F.hex("ids")).alias("ids_sha256"),
+                    F.lower(F.hex("decoded")).alias("decoded_sha256")))
+
+
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document inside strings of 100 bytes that occurred earlier, and a digest of the others."""
     return (remove_repeated_bytes(_table(spark, data_dir, "documents"), carry=["doc_id"], digests=True)
