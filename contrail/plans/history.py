@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from contrail.operators import history as ops
+from contrail.operators import past_delays
 from contrail.session import fresh_folder
 from contrail.sources import keyed_table
 from contrail.sources.schemas import FLIGHT_HISTORY
@@ -135,3 +136,8 @@ def route_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's share of every route's flights, ranked within the route."""
     return ops.carrier_route_share(flights(spark, data_dir))
+
+
+def past_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training flight with the delays of its route, carrier and airplane in the four weeks before."""
+    return past_delays.past_delay_features(flights(spark, data_dir))

@@ -18,6 +18,7 @@ from contrail.functions.calendar import calendar_fields, parse_flight_date
 from contrail.functions.sampling import key_hash_sample
 from contrail.model import classifier as clf
 from contrail.model import regressor as reg
+from contrail.model.versions import load_promoted
 from contrail.model.vocabulary import category_vocabularies as build_vocabularies
 from contrail.model.vocabulary import apply_indexers, indexer_from_vocabularies, with_route
 from contrail.operators import features as feats
@@ -102,6 +103,16 @@ def classifier_model(spark: SparkSession, data_dir: str) -> PipelineModel:
                         lambda: clf.fit_classifier(training_rows(spark, data_dir)))[0]
 
 
+def versions_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the model versions that retraining keeps for this folder's classifier."""
+    return _model_dir(spark, data_dir, "delay-classifier") + "-versions"
+
+
+def scoring_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The model that scoring jobs use: the promoted version, or the saved classifier before any promotion."""
+    return load_promoted(spark, versions_root(spark, data_dir)) or classifier_model(spark, data_dir)
+
+
 @dataclass
 class TrainingReport:
     """What a training run reports besides the saved model."""

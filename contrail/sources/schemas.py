@@ -34,6 +34,11 @@ FLIGHT_HISTORY = struct_of(
     "DepTime string, ArrTime string, WeatherDelay double")
 FLIGHT_COLUMNS = FLIGHT_HISTORY.fieldNames()
 
+# On-time records delivered after the history's end; of one flight, the highest record_id counts.
+FLOWN_FLIGHTS = struct_of(
+    "record_id bigint, FlightDate string, Carrier string, FlightNum string, Origin string, Dest string, "
+    "Distance double, DepDelay double, ArrDelay double")
+
 TEXT_LINES = struct_of("line_no bigint, value string")
 
 AIRPLANES = struct_of(
@@ -84,6 +89,7 @@ DISTANCE_TABLE = struct_of("origin string, dest string, distance double, line_no
 
 TABLE_SCHEMAS = {
     "flight_history": FLIGHT_HISTORY,
+    "flown_flights": FLOWN_FLIGHTS,
     "feature_lines": TEXT_LINES,
     "distance_lines": TEXT_LINES,
     "airplanes": AIRPLANES,
