@@ -13,7 +13,7 @@ from contrail.llm.components import connected_components
 from contrail.llm.decontamination import find_contamination
 from contrail.llm.labelled_pages import LABELLED_PAGES
 from contrail.llm.line_dedup import remove_repeated_lines
-from contrail.llm.ngram_join import _Block, _part_links, join_similar, part_signatures, shingle_set
+from contrail.llm.ngram_join import Common, _Block, _rare_holdings, _shared_links, join_similar, ordered_shingles, shingle_set
 from contrail.llm.quality_classifier import fit_quality_model, score_documents
 from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.sharding import shard_documents
@@ -125,26 +125,37 @@ def test_corpus_keeps_one_row_of_repeated_documents(spark):
     assert got == Counter([(3, LONG), (3, SENTENCES[0]), (None, SENTENCES[1]), (7, None), (8, None), (None, None), (9, "")])
 
 
-def test_a_part_of_many_sets_is_not_gathered_in_one_task(spark):
-    rows = [(i, [7, 100 + i // 2], 2 if i > 1 else 1) for i in range(1, 40)] + [(50, [8], 1), (51, [], 1), (52, [7, 9], 2)]
-    sets = spark.createDataFrame(rows, "node long, parts array<long>, certain int")
-    links = _part_links(sets)
-    assert {(row.a, row.b) for row in links.collect()} == {(i, 1) for i in range(2, 40)} | {(i + 1, i) for i in range(2, 39, 2)}
+def test_a_shingle_of_many_sets_is_not_gathered_in_one_task(spark):
+    held = spark.createDataFrame([(i, s) for i in range(1, 40) for s in (7, 100 + i // 2)] + [(50, 8), (52, 7)], "set_id long, shingle long")
+    links = _shared_links(held)
+    assert {(row.a, row.b) for row in links.collect()} == {(i, 1) for i in [*range(2, 40), 52]} | {(i + 1, i) for i in range(2, 39, 2)}
     assert "Window" not in links._jdf.queryExecution().toString()
 
 
-def test_linked_sets_share_as_many_parts_as_is_certain():
+@pytest.mark.parametrize("known", [0, 40, 400])
+def test_linked_sets_share_a_rare_shingle(spark, known):
+    """Sets at the edge of each threshold, without and with shingles known to be common."""
     random = np.random.default_rng(5)
-    for percent in (80, 90):
-        for size in (12, 40, 150, 437, 439, 900, 2500):
-            own = np.unique(random.integers(0, 1 << 63, size).astype(np.uint64))
-            changed = size * (100 - percent) // (100 + percent)
-            for other in (own[size - size * percent // 100:], own[:-(-size * percent // 100)],
-                          np.union1d(own[changed:], random.integers(0, 1 << 63, changed).astype(np.uint64))):
-                if len(other) < size or changed:
-                    alike = len(np.intersect1d(own, other)) / len(np.union1d(own, other))
-                    (a, least_a), (b, least_b) = part_signatures(own, percent), part_signatures(other, percent)
-                    assert 100 * alike < percent or len(np.intersect1d(a, b)) >= max(least_a, least_b)
+    pool = np.unique(random.integers(0, 1 << 63, 400).astype(np.uint64))
+    common = Common(pool[:known], random.permutation(known))
+    for percent in (50, 80, 90):
+        sets, linked = [], []
+        for size in (1, 5, 12, 40, 150, 439):
+            own = np.unique(np.concatenate([random.choice(pool, min(size, 300) // 2, replace=False), random.integers(0, 1 << 63, size).astype(np.uint64)]))
+            changed = len(own) * (100 - percent) // (100 + percent)
+            for other in (own[len(own) - -(-len(own) * percent // 100):], np.union1d(own[changed:], random.integers(0, 1 << 63, changed).astype(np.uint64))):
+                if 100 * len(np.intersect1d(own, other)) >= percent * len(np.union1d(own, other)) and len(np.setxor1d(own, other)):
+                    linked.append((len(sets), len(sets) + 1))
+                    sets += [own, other]
+        rows = []
+        for number, own in enumerate(sets):
+            rare, frequent, spare = ordered_shingles(own, percent, common)
+            assert known or not len(frequent)
+            rows += [(int(s), number, spare, 0) for s in rare.view(np.int64)] + [(int(s), number, spare, 1 + number % 7) for s in frequent.view(np.int64)]
+        held = {number: set() for number in range(len(sets))}
+        for row in _rare_holdings(spark.createDataFrame(rows, "shingle long, set_id long, spare int, spread int")).collect():
+            held[row.set_id].add(row.shingle)
+        assert linked and all(held[a] & held[b] for a, b in linked)
 
 
 def test_components(spark):
