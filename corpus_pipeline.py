@@ -40,13 +40,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     texts have none. Rows that repeat both id and text are one document, of which one row
     stays. A null id comes after all others; different texts may share an id.
     """
-    keyed = docs.withColumn("document_key", F.xxhash64("doc_id", "text"))
+    # Apart from the documents' own columns, whatever their names.
+    keyed = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("document"), docs["doc_id"].alias("doc_id"),
+                        docs["text"].alias("text"), F.xxhash64("doc_id", "text").alias("document_key"))
     groups = (join_similar(keyed, percent=80, width=5, doc_id="document_key")
               .select(F.col("doc_id").alias("document_key"), "component_id").distinct())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "document_key")).alias("first")
     kept = (keyed.select("document_key", "doc_id").distinct().join(groups, "document_key")
             .groupBy("component_id").agg(first).select("first.document_key"))
-    return keyed.dropDuplicates(["document_key"]).join(kept, "document_key", "left_semi").select(docs.columns)
+    return keyed.dropDuplicates(["document_key"]).join(kept, "document_key", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
