@@ -1,70 +1,75 @@
 """Link documents whose sets of word shingles are nearly equal.
 
-Equal sets are joined first, so each is searched once. Linked sets share most shingles, so
-however all shingles are ordered, two linked sets have one in common among the first few of
-each. The order is by rarity: most shingles occur in one text only, and a text with enough of
-these has no partner at all; common phrases come last and bring nothing together. Inside
-the small clusters this gives, a T-occurrence search settles the links: short inverted lists are
-merged, long ones probed by binary search, and documents that reach the required overlap are kept.
+Equal sets are joined first, so each is searched once. To bring possible partners together,
+every set is divided into parts by the hash of its shingles, one part more than two linked
+sets can differ in; linked sets therefore share a whole part, and mostly a known number of
+them, so a chance match of few parts does not count. Where linked sets may differ more, parts hold
+few shingles and common phrases would match; then the rarest shingles bring sets together
+(`rare_shingles`). Inside the small clusters
+this gives, a T-occurrence search settles the links: short inverted lists are merged, long
+ones probed by binary search, and documents that reach the required overlap are kept.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from math import ceil, exp, floor, log, sqrt
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.columns import bounded_batches, persisted
 from contrail.llm.components import connected_components
+from contrail.llm.rare_shingles import rare_clusters
+from contrail.llm.shingles import ODD, mixed, set_digest, shingle_set
 
-#: Shingles held by one block of a cluster; larger clusters are searched in several blocks.
-BLOCK_SHINGLES = 2_000_000
-#: Texts sampled to find common shingles, and the share (one in so many) from which a shingle is common.
-_SAMPLE, _COMMON_SHARE = 2000, 50
-#: Tasks among which the holders of a common shingle are spread, and what counts as the number of these holders.
-_SPREAD, _ALL = 1024, 1 << 62
-#: Sets that a task remembers, to spell out each of many copies once.
-_REMEMBERED = 1_000_000
+#: Linked sets of one size group differ in too many shingles for parts below this similarity in a hundred.
+LEAST_FOR_PARTS = 67
 #: Rows of 16 bytes that are broadcast at most.
 _BROADCAST_ROWS = 2_000_000
+#: Shingles held by one block of a cluster; larger clusters are searched in several blocks.
+BLOCK_SHINGLES = 2_000_000
+#: Sets are grouped by size; each group reaches half as far again as the one before.
+_GROWTH = 1.5
 #: Inverted lists longer than this are probed, not merged.
 _LONG_LIST = 64
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * _ODD[1]
-    return values ^ (values >> np.uint64(29))
-
 
-def shingle_set(text: str, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all ``width``-word shingles; A-Z is lower-cased."""
-    words = text.encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    if len(words) < width:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64)
-    single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = len(words) - width + 1
-    total = single[:count]
-    for i in range(1, width):
-        total = _mixed(total * _ODD[0]) + single[i:i + count]
-    return np.unique(_mixed(total))
 
+def part_signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of the parts of a set, and how many of them it shares at least with any linked but unequal set.
 
-def _digest(own: np.ndarray) -> bytes:
-    return hashlib.blake2b(own, digest_size=16).digest()
-
-
-def _set_id(digest: bytes) -> int:
-    """A number for a set, to look for candidates with: the first seven bytes of its digest."""
-    return int.from_bytes(digest[:7], "big")
+    The number of parts depends on the size group alone. A set close to the next group also
+    gets that group's parts. Some parts more than needed allow for empty ones, which have no
+    signature; only a set with unusually many empty parts gets one for each of these too.
+    Where fewer are empty, the parts left over are shared as well.
+    """
+    size = len(own)
+    if not size:
+        return np.empty(0, np.uint64), 1
+    group = floor(log(size) / log(_GROWTH) + 1e-9)
+    found, certain = [np.empty(0, np.uint64)], []
+    for number in (group, group + 1):
+        smallest, largest = ceil(_GROWTH ** number - 1e-6), ceil(_GROWTH ** (number + 1) - 1e-6)
+        if number > group and 100 * size < percent * smallest:
+            continue
+        differing = (100 - percent) * (200 * largest // (100 + percent)) // 100
+        if not differing:
+            continue  # linked sets this small are equal
+        usual = differing * exp(-smallest / differing)
+        spare = 1 + floor(usual + 5 * sqrt(usual))
+        parts = differing + 1 + spare
+        edges = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+        starts = np.searchsorted(own, edges)
+        filled = np.diff(np.append(starts, size)) > 0
+        sums = np.add.reduceat(mixed(own ^ ODD[2]), starts[filled])
+        found.append(mixed(sums + mixed(edges[filled] + np.uint64(number + 1))))
+        empty = parts - int(filled.sum())
+        certain.append(max(1, 1 + spare - empty))
+        if empty > spare:
+            found.append(mixed(edges[~filled] + np.uint64(number + 1)))
+    return np.concatenate(found), min(certain, default=1)
 
 
 class _Block:
@@ -140,67 +145,27 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict
         yield rows
 
 
-class Common(NamedTuple):
-    """Shingles known to be in many sets, sorted, and their place in the order from rare to frequent."""
+def _part_links(sets: DataFrame) -> DataFrame:
+    """Nodes that share parts with others, each with the smallest node that has the same part.
 
-    shingles: np.ndarray
-    places: np.ndarray
-
-
-def _common_shingles(documents: DataFrame, count: int, width: int) -> Common:
-    """Shingles of at least one in `_COMMON_SHARE` texts of a sample of about `_SAMPLE` (so at most that many times a text's length)."""
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(value.as_py(), width) for value in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64))], names=["shingle"])
-
-    # All copies of a text are in the sample or none; one of them counts.
-    drawn = F.pmod(F.xxhash64("text"), F.lit(max(1, count // _SAMPLE))) == 0
-    texts = documents.where(F.col("text").isNotNull() & drawn).select("text").dropDuplicates()
-    frequent = (texts.mapInArrow(spell_out, "shingle long").groupBy("shingle").count()
-                .where(F.col("count") >= _SAMPLE // _COMMON_SHARE).toArrow().sort_by([("count", "ascending"), ("shingle", "ascending")]))
-    shingles = frequent.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return Common(shingles[order], order)
-
-
-def ordered_shingles(own: np.ndarray, percent: int, common: Common) -> tuple[np.ndarray, np.ndarray, int]:
-    """What is needed of a set to find sets linked with it: its own rarer shingles, common ones, and how many of the former may be left out.
-
-    Linked sets have a shingle in common among the rarest ones of each, as many as they can differ in and one
-    more. Common shingles are the last in the order, so only sets with few others need them.
-    """
-    needed = len(own) - -(-percent * len(own) // 100) + 1
-    at = np.minimum(np.searchsorted(common.shingles, own), max(0, len(common.shingles) - 1))
-    known = common.shingles[at] == own if len(common.shingles) else np.zeros(len(own), bool)
-    rare, frequent = own[~known], own[known][np.argsort(common.places[at[known]], kind="stable")] if known.any() else own[:0]
-    return rare, frequent[:max(0, needed - len(rare))], max(0, len(rare) - needed)
-
-
-def _rare_holdings(shingles: DataFrame) -> DataFrame:
-    """Shingles that each set shares with others among its rarest.
-
-    ``shingles`` has a row for each ``shingle`` of a ``set_id``, the most frequent of which may be left out (``spare``).
-    Those known to be common have a ``spread`` above 0, so that no task gets all sets that hold one. Rows may repeat.
+    A node that shares fewer parts than it would with a linked one (``certain``) is left out.
     """
-    alike = Window.partitionBy("shingle", "spread")
-    counted = shingles.select("*", F.when(F.col("spread") > 0, _ALL).otherwise(F.count("*").over(alike)).alias("held"),
-                              F.min("set_id").over(alike).alias("low"), F.max("set_id").over(alike).alias("high"))
-    shared = (counted.where("spread > 0 OR low <> high").groupBy("set_id", "spare")
-              .agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared")))
-    # The shingles that only this set has come first in the order.
-    return (shared.where("size(shared) > spare")
-            .select("set_id", F.explode(F.slice("shared.shingle", F.lit(1), F.size("shared") - F.col("spare"))).alias("shingle")))
+    parts = sets.select("node", "certain", F.explode("parts").alias("part"))
+    shared = persisted(parts.groupBy("part").count().where("count > 1").select("part"), "shared-parts")
+    held = persisted(parts.join(shared, "part"), "part-holders")
+    able = held.groupBy("node").agg(F.count("*").alias("held"), F.min("certain").alias("certain")).where("held >= certain")
+    held = held.join(able.select("node"), "node").select("node", "part")
+    first = held.groupBy("part").agg(F.min("node").alias("first"))
+    return held.join(first, "part").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
 
 
-def _shared_links(held: DataFrame) -> DataFrame:
-    """Sets that hold a shingle with others, each with the smallest one that holds it."""
-    first = held.groupBy("shingle").agg(F.min("set_id").alias("first"))
-    return held.join(first, "shingle").where("set_id <> first").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Nodes that share a part with another one, and the cluster this puts them in."""
+    return connected_components(_part_links(sets))
 
 
 def join_similar(documents: DataFrame, percent: int = 90, width: int = 3, text: str = "text",
-                 doc_id: str = "doc_id") -> DataFrame:
+                 doc_id: str = "doc_id", rare_first: bool = False) -> DataFrame:
     """Group the documents by links of at least ``percent`` in a hundred Jaccard similarity.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set of ``width``-word
@@ -208,31 +173,23 @@ def join_similar(documents: DataFrame, percent: int = 90, width: int = 3, text:
     fewer words is one shingle; null or empty text has none and links with nothing. Rows that
     share an id share their links; a row without id gets the component of documents with an
     equal set, if there are any.
+
+    With ``rare_first`` possible partners are found by their rarest shingles instead of parts of their sets: this
+    moves every shingle once, and keeps clusters small at any ``percent``. Results are the same.
     """
+    if not rare_first and percent < LEAST_FOR_PARTS:
+        raise ValueError(f"below {LEAST_FOR_PARTS} in a hundred, use rare_first")
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(value.as_py() or "", width) for value in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()),
-                                              pa.array([_digest(own) if len(own) else None for own in sets], pa.binary())],
-                                             names=["doc_id", "n_shingles", "digest"])
-
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            columns = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32))]
-            for value in batch.column("text"):
-                own = shingle_set(value.as_py() or "", width)
-                number = _set_id(_digest(own))
-                if len(own) and number not in seen:
-                    seen.add(number)
-                    rare, frequent, spare = ordered_shingles(own, percent, common)
-                    spread = np.repeat([0, 1 + number % _SPREAD], [len(rare), len(frequent)]).astype(np.int32)
-                    columns.append((np.concatenate([rare, frequent]), np.full(len(spread), number), np.full(len(spread), spare, np.int32), spread))
-            if len(seen) > _REMEMBERED:
-                seen.clear()
-            shingle, set_id, spare, spread = map(np.concatenate, zip(*columns))
-            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(set_id), pa.array(spare), pa.array(spread)],
-                                             names=["shingle", "set_id", "spare", "spread"])
+            signed = [(own[:0], 1) if rare_first else part_signatures(own, percent) for own in sets]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()),
+                pa.array([set_digest(own) if len(own) else None for own in sets], pa.binary()),
+                pa.array([parts.view(np.int64) for parts, _ in signed], pa.list_(pa.int64())),
+                pa.array([certain for _, certain in signed], pa.int32())],
+                names=["doc_id", "n_shingles", "digest", "parts", "certain"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,19 +215,14 @@ def join_similar(documents: DataFrame, percent: int = 90, width: int = 3, text:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), nodes[query])), pa.array(found)], names=["a", "b"])
 
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = persisted(bounded_batches(source).mapInArrow(describe, "doc_id long, n_shingles long, digest binary"), "shingle-sets")
-    nodes = described.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
-
-    common = _common_shingles(source, described.count(), width)
-    shingles = source.where("doc_id is not null").select("text").mapInArrow(spell_out, "shingle long, set_id long, spare int, spread int")
-    held = persisted(_rare_holdings(shingles), "rare-shingles")
-    brought = connected_components(_shared_links(held)).withColumnRenamed("node", "set_id")
-    set_id = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
-    named = persisted(nodes.select("node", set_id.alias("set_id")).join(brought, "set_id"), "similar-sets")
-    clusters = persisted(named.join(named.groupBy("component").agg(F.min("node").alias("cluster")), "component").select("cluster", "node"), "similar-clusters")
-
-    # Only few texts have possible partners; beyond a size that fits every task, Spark joins them by shuffling.
-    few = clusters if clusters.count() > _BROADCAST_ROWS else F.broadcast(clusters)
+    described = persisted(bounded_batches(source).mapInArrow(describe, "doc_id long, n_shingles long, digest binary, parts array<long>, certain int"), "shingle-parts")
+    nodes = described.where("digest is not null and doc_id is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.first("parts").alias("parts"), F.first("certain").alias("certain"))
+    found = rare_clusters(source, nodes, percent, width) if rare_first else _candidates(nodes)
+    clusters = persisted(found, "similar-clusters").withColumnRenamed("component", "cluster")
+
+    # Often few texts have possible partners; beyond a size that fits every task, Spark chooses how to join them.
+    few = F.broadcast(clusters) if clusters.count() <= _BROADCAST_ROWS else clusters
     members = persisted(source.join(few, F.col("doc_id") == F.col("node")).select("cluster", "node", "text")
                         .mapInArrow(measure, "cluster long, node long, shingles array<long>"), "cluster-sets")
     sizes = members.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("blocks"))

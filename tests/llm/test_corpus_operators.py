@@ -13,9 +13,10 @@ from contrail.llm.components import connected_components
 from contrail.llm.decontamination import find_contamination
 from contrail.llm.labelled_pages import LABELLED_PAGES
 from contrail.llm.line_dedup import remove_repeated_lines
-from contrail.llm.ngram_join import Common, _Block, _rare_holdings, _shared_links, join_similar, ordered_shingles, shingle_set
+from contrail.llm.ngram_join import _Block, _part_links, join_similar, part_signatures, shingle_set
 from contrail.llm.quality_classifier import fit_quality_model, score_documents
 from contrail.llm.quality_rules import apply_quality_rules
+from contrail.llm.rare_shingles import Common, _rare_holdings, _shared_links, ordered_shingles
 from contrail.llm.sharding import shard_documents
 from contrail.llm.suffix_dedup import remove_repeated_bytes
 from contrail.llm.warc import archive_pages
@@ -65,7 +66,8 @@ def test_contamination_matches_brute_force(spark, documents, empty):
     assert {row.n_hit for row in find_contamination(documents, benchmark.limit(0)).collect()} == {0}
 
 
-def test_similar_groups_match_brute_force(documents, empty):
+@pytest.mark.parametrize("percent, rare_first", [(90, False), (90, True), (40, True)])
+def test_similar_groups_match_brute_force(documents, empty, percent, rare_first):
     sets = []
     for i, text in ROWS:
         own = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -74,12 +76,12 @@ def test_similar_groups_match_brute_force(documents, empty):
     for i, own in sets:
         group, grown = {own}, True
         while grown and own:
-            more = {b for _, b in sets for a in group if 100 * len(a & b) >= 90 * len(a | b)} | group
+            more = {b for _, b in sets for a in group if 100 * len(a & b) >= percent * len(a | b)} | group
             grown, group = more != group, more
         ids = [j for j, other in sets if own and other in group and j is not None]
         expected[i, len(own), min(ids, default=i)] += 1
-    assert Counter(map(tuple, join_similar(documents).collect())) == expected
-    assert join_similar(empty).count() == 0
+    assert Counter(map(tuple, join_similar(documents, percent, rare_first=rare_first).collect())) == expected
+    assert join_similar(empty, percent, rare_first=rare_first).count() == 0
 
 
 def test_similar_groups_when_clusters_are_divided(spark, monkeypatch):
@@ -125,6 +127,28 @@ def test_corpus_keeps_one_row_of_repeated_documents(spark):
     assert got == Counter([(3, LONG), (3, SENTENCES[0]), (None, SENTENCES[1]), (7, None), (8, None), (None, None), (9, "")])
 
 
+def test_a_part_of_many_sets_is_not_gathered_in_one_task(spark):
+    rows = [(i, [7, 100 + i // 2], 2 if i > 1 else 1) for i in range(1, 40)] + [(50, [8], 1), (51, [], 1), (52, [7, 9], 2)]
+    sets = spark.createDataFrame(rows, "node long, parts array<long>, certain int")
+    links = _part_links(sets)
+    assert {(row.a, row.b) for row in links.collect()} == {(i, 1) for i in range(2, 40)} | {(i + 1, i) for i in range(2, 39, 2)}
+    assert "Window" not in links._jdf.queryExecution().toString()
+
+
+def test_linked_sets_share_as_many_parts_as_is_certain():
+    random = np.random.default_rng(5)
+    for percent in (80, 90):
+        for size in (12, 40, 150, 437, 439, 900, 2500):
+            own = np.unique(random.integers(0, 1 << 63, size).astype(np.uint64))
+            changed = size * (100 - percent) // (100 + percent)
+            for other in (own[size - size * percent // 100:], own[:-(-size * percent // 100)],
+                          np.union1d(own[changed:], random.integers(0, 1 << 63, changed).astype(np.uint64))):
+                if len(other) < size or changed:
+                    alike = len(np.intersect1d(own, other)) / len(np.union1d(own, other))
+                    (a, least_a), (b, least_b) = part_signatures(own, percent), part_signatures(other, percent)
+                    assert 100 * alike < percent or len(np.intersect1d(a, b)) >= max(least_a, least_b)
+
+
 def test_a_shingle_of_many_sets_is_not_gathered_in_one_task(spark):
     held = spark.createDataFrame([(i, s) for i in range(1, 40) for s in (7, 100 + i // 2)] + [(50, 8), (52, 7)], "set_id long, shingle long")
     links = _shared_links(held)
