@@ -43,7 +43,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     # Apart from the documents' own columns, whatever their names.
     keyed = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("document"), docs["doc_id"].alias("doc_id"),
                         docs["text"].alias("text"), F.xxhash64("doc_id", "text").alias("document_key"))
-    groups = (join_similar(keyed, percent=80, width=5, doc_id="document_key")
+    groups = (join_similar(keyed, percent=80, width=5, doc_id="document_key", rare_first=True)
               .select(F.col("doc_id").alias("document_key"), "component_id").distinct())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "document_key")).alias("first")
     kept = (keyed.select("document_key", "doc_id").distinct().join(groups, "document_key")
