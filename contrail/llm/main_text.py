@@ -22,8 +22,12 @@ from contrail.llm.columns import bounded_batches, packed
 
 #: Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|title|svg|textarea|select|iframe|object"
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
+#: Rest of a tag: only after an equals sign do quotes hide its end. What the page never closes runs to the page's end,
+#: so no part is read twice.
+_REST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+"
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_REST}(?<=/)>"
+                     rf"|<({_HIDDEN})(?=[\s/>]){_REST}(?:>.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|\Z)"
+                     rf"|<(/?)([a-z][^\s/>]*+)({_REST})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
                     "sub sup time tt u var wbr img".split())

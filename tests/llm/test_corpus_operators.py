@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -305,3 +306,18 @@ def test_main_text_of_unseen_layout(spark):
     got = {row.document.page_id: row.text for row in main_text.extract_main_text(pages, model).collect()}
     assert got[1] == "A&B It is bold and long enough to be read by everyone who comes here. Second one."
     assert got[2] == got[3] == got[5] == ""
+
+
+@pytest.mark.parametrize("markup, text", [
+    ("a<svg viewBox='0 0 1 1'/>b", "ab"), ("a<svg><text>x</text></svg>b", "ab"), ("<svg-icon name=x></svg-icon>after", "after"),
+    ("<p data-x=don't>it's</p>", "it's"), ("<p title='a > b'>c</p>", "c"), ("<p title=\"it's\">c</p>", "c"), ("<p 'a>b'</p>", "b'"),
+    ("<script>if (a</b) '</p>'</script >c", "c"), ("1 < 2 > 0", "1 < 2 > 0"), ("a<!-- > -->b<!doctype x>", "ab"), ("a<selection>b</selection>", "a b")])
+def test_markup_is_told_from_text(markup, text):
+    assert " ".join(block.text for block in main_text.text_blocks(markup)) == text
+
+
+@pytest.mark.parametrize("piece", ["<a href=\"", "<a title='", "<!", "<p a=", "<", "</", "<svg ", "<!--", "=\"'"])
+def test_long_unclosed_markup_is_read_once(piece):
+    started = time.process_time()
+    main_text.text_blocks("<p>before</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 10
