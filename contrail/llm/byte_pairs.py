@@ -28,6 +28,7 @@ from contrail.llm.columns import bounded_batches, packed
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, and of the overlap with the next one.
 CHUNK, OVERLAP = 1 << 16, 1 << 10
+_LONG_SPACE = regex.compile(r"\s{100000,}")
 
 
 @lru_cache(maxsize=2)
@@ -71,6 +72,22 @@ def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text.
+
+    Very long white space, on which the library's pattern fails, is one pre-token but for its last character before
+    other text, so it is merged without the pattern.
+    """
+    ids, last = [np.empty(0, np.uint32)], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [encoding.encode_to_numpy(part, disallowed_special=()) for part in pieces(text[last:run.start()])]
+        ids.append(np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32))
+        last = end
+    ids += [encoding.encode_to_numpy(part, disallowed_special=()) for part in pieces(text[last:])]
+    return np.concatenate(ids).astype("<u4")
+
+
 def encode_documents(documents: DataFrame, vocabulary: str, text: str = "text",
                      carry: list[str] | None = None, digests: bool = False) -> DataFrame:
     """Encode each whole text by the ranks in the file ``vocabulary`` and decode the ids.
@@ -90,8 +107,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, text: str = "text",
         for batch in batches:
             counts, ids, decoded = [], [], []
             for value in batch.column("text"):
-                parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in pieces(value.as_py() or "")]
-                own = np.concatenate(parts).astype("<u4")
+                own = encode_text(encoding, value.as_py() or "")
                 raw = b"".join(tokens[own].tolist())
                 counts.append(len(own))
                 ids.append(hashlib.sha256(own).digest() if digests else own.tobytes())

@@ -22,7 +22,12 @@ def _extras(kind: str) -> str:
 
 _NOISE = ["ad", "ads advert", "advertisement", "sponsored promo", "banner", "cookie notice", "consent", "popup modal", "sidebar",
           "widget", "related", "recommended", "share social", "newsletter subscribe", "breadcrumb", "comments", "disqus thread",
-          "footer", "header", "menu", "toolbar", "pagination", "login signup", "copyright legal", "notice alert", "author-bio", "tags"]
+          "footer", "header", "menu", "toolbar", "pagination", "login signup", "copyright legal", "notice alert", "author-bio", "tags",
+          "masthead", "offer tickets buy", "call-to-action cta", "teaser", "skip-link", "feedback survey"]
+
+#: Text in blocks without paragraphs or names, between rows of links.
+_LINKS = "<div><a>Home</a></div><div><a>News</a> <a>Sport</a></div><div><a>Read more about this</a></div>"
+_PLAIN = f"<div>*{_LONG}</div><div>*{_MID}</div><div>*{_LONG} {_MID}</div>"
 
 _ARTICLE_NAMES = ["content", "post body", "entry text", "story", "article main", "page", "", ""]
 
@@ -45,6 +50,9 @@ LABELLED_PAGES = [
     f"<body><div id='post' class='entry-content'>{_ODD_BODY}</div>{_FOOT}</body>",
     f"<body><div role='navigation'><a>One</a></div><div role='main'>{_BODY}</div><div role='complementary'><p>{_LONG}</p></div>"
     f"<div role='contentinfo'><p>{_MID}</p></div><div role='dialog'><p>{_LONG}</p></div></body>",
+    *[f"{top}{before}<div>{title}{_PLAIN}</div>{after}" for top in ("<body>", "") for title in ("<h1>*A title</h1>", "<div>*A title</div>", "")
+      for before, after in ((_LINKS, ""), (_LINKS, _LINKS), (_NAV, "<div>&copy; Example</div>"), ("", _FOOT))],
+    *[f"<body>{_LINKS}{_PLAIN}<div class='{kind}'>{_LONG}</div></body>" for kind in ("comments", "sidebar", "masthead", "offer tickets buy")],
     *[f"<body>{_NAV}{_extras(kind)}<article>{_BODY}</article>{_extras(kind)}{_FOOT}</body>" for kind in _NOISE],
     *[f"<body><main><article>{_BODY}{_extras(kind)}<p>*{_MID}</p><p>*{_LONG}</p></article>{_extras(kind)}</main></body>" for kind in _NOISE],
 ]

@@ -285,6 +285,15 @@ def test_token_ids_equal_those_of_whole_texts(documents):
         assert [i for part in parts for i in encoding.encode_ordinary(part)] == encoding.encode_ordinary(odd)
 
 
+def test_very_long_white_space(monkeypatch):
+    encoding, tokens = byte_pairs._load(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY))
+    long = "a" + " " * 1_200_000 + "b"
+    assert b"".join(tokens[byte_pairs.encode_text(encoding, long)].tolist()) == long.encode()
+    monkeypatch.setattr(byte_pairs, "_LONG_SPACE", byte_pairs.regex.compile(r"\s{3,}"))
+    for text in ("a    b", "a \n\n\n.b\t\t\t", "    ", "   a\xa0\xa0\xa0é   \n1", "x   y    z", "a   \n"):
+        assert list(byte_pairs.encode_text(encoding, text)) == encoding.encode_ordinary(text)
+
+
 def test_archives_round_trip(spark):
     big = "<p>é</p>" * 200
     rows = [(1, "u", big), (2, None, big), (3, "http://a\r\nb", "small"), (4, "u", "small"), (5, "u", None), (6, "u", "\r\n\r\n" * 900), (None, "u", big)]
@@ -321,3 +330,12 @@ def test_long_unclosed_markup_is_read_once(piece):
     started = time.process_time()
     main_text.text_blocks("<p>before</p>" + piece * (1_000_000 // len(piece)))
     assert time.process_time() - started < 10
+
+
+def test_main_text_without_names_or_paragraphs():
+    story = ["How the bridge was built", "It took nine years and three hundred people to finish the bridge over the bay.",
+             "Nobody knew then how long it would stand.", "Today, more than ten thousand cars cross it every morning, as planned."]
+    page = "<div><a>Start</a></div><div><a>World</a></div>" + "".join(f"<div>{line}</div>" for line in story) + "<div><a>Imprint</a></div>"
+    blocks, model = main_text.text_blocks(page), main_text.fit_block_model(LABELLED_PAGES)
+    chosen = model.choose([model.evidence(block, {}) for block in blocks])
+    assert [block.text for block, keep in zip(blocks, chosen) if keep] == story
