@@ -43,7 +43,12 @@ def training_rows(parsed: DataFrame) -> DataFrame:
 
 def fit_classifier(training: DataFrame, seed: int = TRAINING_SEED, num_trees: int = NUM_TREES,
                    max_depth: int = MAX_DEPTH) -> PipelineModel:
-    """Fit the pipeline on training rows (as returned by :func:`training_rows`).
+    """Fit the pipeline on training rows (as returned by :func:`training_rows`)."""
+    return fit_classifiers(training, [(num_trees, max_depth)], seed)[0]
+
+
+def fit_classifiers(training: DataFrame, settings: list[tuple[int, int]], seed: int = TRAINING_SEED) -> list[PipelineModel]:
+    """Fit one pipeline per number of trees and depth; all share the indexers.
 
     ``maxBins`` is set one above the largest vocabulary (plus its unseen
     index), the least the forest accepts for categorical features.
@@ -54,13 +59,15 @@ def fit_classifier(training: DataFrame, seed: int = TRAINING_SEED, num_trees: in
     indexers = indexer_from_vocabularies(vocab)
     largest = max(len(ix.labels) for ix in indexers) + 1
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features_vector", handleInvalid="keep")
-    forest = RandomForestClassifier(featuresCol="features_vector", labelCol="label",
-                                    predictionCol="Prediction", numTrees=num_trees, maxDepth=max_depth,
-                                    maxBins=max(32, largest + 1), maxMemoryInMB=MAX_MEMORY_MB, seed=seed)
     prepared = assembler.transform(apply_indexers(indexers, routed.transform(training)))
-    fitted = forest.fit(prepared)
+    models = []
+    for num_trees, max_depth in settings:
+        forest = RandomForestClassifier(featuresCol="features_vector", labelCol="label",
+                                        predictionCol="Prediction", numTrees=num_trees, maxDepth=max_depth,
+                                        maxBins=max(32, largest + 1), maxMemoryInMB=MAX_MEMORY_MB, seed=seed)
+        models.append(PipelineModel(stages=[routed, *indexers, assembler, forest.fit(prepared)]))
     training.unpersist()
-    return PipelineModel(stages=[routed, *indexers, assembler, fitted])
+    return models
 
 
 def save_classifier(model: PipelineModel, path: str) -> None:

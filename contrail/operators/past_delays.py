@@ -16,12 +16,12 @@ PAST_DAYS = 28
 def trailing_delays(arrived: DataFrame, keys: list[str], prefix: str, days: int = PAST_DAYS) -> DataFrame:
     """Flights and mean arrival delay of each group in the ``days`` days before every day it flew on.
 
-    Flights are first summed per group and day, so a window holds days, not flights.
+    Only flights with an arrival delay count. They are first summed per group and day, so a window holds days, not flights.
     """
     before = Window.partitionBy(*keys).orderBy(F.unix_date("FlightDate")).rangeBetween(-days, -1)
-    daily = arrived.groupBy(*keys, "FlightDate").agg(F.count("*").alias("n"), F.sum("ArrDelay").alias("minutes"))
+    daily = arrived.groupBy(*keys, "FlightDate").agg(F.count("ArrDelay").alias("n"), F.sum("ArrDelay").alias("minutes"))
     return daily.select(*keys, "FlightDate", F.sum("n").over(before).alias(f"{prefix}_flights"),
-                        (F.sum("minutes").over(before) / F.sum("n").over(before)).alias(f"{prefix}_mean_delay"))
+                        F.try_divide(F.sum("minutes").over(before), F.sum("n").over(before)).alias(f"{prefix}_mean_delay"))
 
 
 def with_past_delays(flights: DataFrame, arrived: DataFrame) -> DataFrame:

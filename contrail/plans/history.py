@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import LongType, StructField, StructType
 
+from contrail.operators import connections, features, past_delays
 from contrail.operators import history as ops
-from contrail.operators import past_delays
 from contrail.session import fresh_folder
 from contrail.sources import keyed_table
 from contrail.sources.schemas import FLIGHT_HISTORY
@@ -141,3 +141,8 @@ def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def past_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training flight with the delays of its route, carrier and airplane in the four weeks before."""
     return past_delays.past_delay_features(flights(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per journey with one change of plane, and how many were missed."""
+    return connections.missed_connections(features.extract_training_features(flights(spark, data_dir)))

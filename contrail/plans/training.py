@@ -11,20 +11,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.calendar import calendar_fields, parse_flight_date
 from contrail.functions.sampling import key_hash_sample
 from contrail.model import classifier as clf
 from contrail.model import regressor as reg
+from contrail.model import tuning
 from contrail.model.versions import load_promoted
 from contrail.model.vocabulary import category_vocabularies as build_vocabularies
 from contrail.model.vocabulary import apply_indexers, indexer_from_vocabularies, with_route
 from contrail.operators import features as feats
 from contrail.plans.exports import FEATURE_EXPORT, read_json_export
-from contrail.session import table_path, pin_settings, work_root
-from contrail.sources.feature_lines import decode_feature_lines, skipped_feature_lines
+from contrail.session import fresh_folder, pin_settings, table_path, work_root
+from contrail.sources.feature_lines import decode_feature_lines
 from contrail.sources.files import fingerprint, path_exists, write_marker
 from contrail.sources.tables import read_table
 
@@ -40,19 +41,12 @@ PREVIEW_ROWS = 6
 _fitted: dict[str, PipelineModel] = {}
 
 
-def parse_feature_lines(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
+def parse_feature_lines(spark: SparkSession, data_dir: str, skipped: Observation | None = None) -> DataFrame:
     """Typed rows of the feature export text (blank and non-object lines skipped).
 
-    With ``report`` the number of skipped lines is counted and logged.
+    ``skipped.get["lines"]`` is the number of lines skipped, once the rows have been used.
     """
-    if report:
-        log.info("feature export: %d lines skipped", skipped_line_count(spark, data_dir))
-    return decode_feature_lines(read_table(spark, data_dir, "feature_lines"))
-
-
-def skipped_line_count(spark: SparkSession, data_dir: str) -> int:
-    """How many export lines the decoder skips."""
-    return skipped_feature_lines(read_table(spark, data_dir, "feature_lines")).count()
+    return decode_feature_lines(read_table(spark, data_dir, "feature_lines"), skipped)
 
 
 def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +120,9 @@ class TrainingReport:
 def train_classifier(spark: SparkSession, data_dir: str) -> TrainingReport:
     """Fit the classifier, replace the saved one that scoring jobs load, and build the reports."""
     folder = _model_dir(spark, data_dir, "delay-classifier")
-    model = clf.fit_classifier(training_rows(spark, data_dir))
+    skipped = Observation("feature lines skipped")
+    model = clf.fit_classifier(clf.training_rows(parse_feature_lines(spark, data_dir, skipped)))
+    log.info("feature export: %d lines skipped", skipped.get["lines"])
     clf.save_classifier(model, folder)
     write_marker(spark, f"{folder}/_FITTED")
     _fitted[folder] = model
@@ -183,6 +179,23 @@ def evaluate_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def tune_delay_classifier(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Accuracy of each number of trees and depth in cross-validation, and which was chosen.
+
+    The chosen setting's model, trained on all rows, is saved to ``<root>/model``, from where scoring jobs can load it.
+    """
+    root = root or fresh_folder(spark, "tuning")
+    lines = read_table(spark, data_dir, "feature_lines").withColumn("fold", tuning.fold_of(F.col("value")))
+    rows = clf.training_rows(decode_feature_lines(lines, keep=("fold",))).persist()
+    tuning.with_choice(tuning.cross_validated(rows)).write.parquet(f"{root}/accuracy")
+    measured = spark.read.parquet(f"{root}/accuracy")
+    chosen = measured.where("chosen").first()
+    if chosen.rows:
+        clf.save_classifier(clf.fit_classifier(rows.drop("fold"), num_trees=chosen.trees, max_depth=chosen.depth), f"{root}/model")
+    rows.unpersist()
+    return measured
+
+
 # ------------------------------------------------------------------ requests
 
 def queued_with_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from contrail.functions.calendar import utc_date
@@ -20,20 +20,24 @@ EXPORT_FIELDS = struct_of(
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 
-def decode_feature_lines(lines: DataFrame) -> DataFrame:
+def decode_feature_lines(lines: DataFrame, skipped: Observation | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the feature export, one per line that is a JSON object.
 
     Lines that are blank or not a JSON object are dropped (see
     :func:`skipped_feature_lines`). Each line is parsed once into a typed
     struct; a value of another type than its field's is null in that column
     only. ``CRSDepTime``/``CRSArrTime`` are offset instants; ``FlightDate`` is an
-    offset instant turned into its UTC date.
+    offset instant turned into its UTC date. ``skipped`` learns the number of dropped ``lines``
+    when the rows are first used, without another pass; columns in ``keep`` are passed through.
     """
     value = F.col("value")
     decoded = F.struct(parse_object(value).alias("obj"), F.from_json(value, EXPORT_FIELDS, JSON_OPTIONS).alias("s"))
     # Expanding a one-element array makes decoding a step of its own, so each
     # line is parsed once even when later filters use many of its fields.
-    parsed = lines.select("line_no", F.inline(F.array(decoded))).where(F.col("obj").isNotNull())
+    parsed = lines.select("line_no", *keep, F.inline(F.array(decoded)))
+    if skipped:
+        parsed = parsed.observe(skipped, F.count_if(F.col("obj").isNull()).alias("lines"))
+    parsed = parsed.where(F.col("obj").isNotNull())
 
     def text(name):
         return F.when(json_kind(F.col("obj"), name) == "STRING", F.col(f"s.{name}"))
@@ -43,7 +47,7 @@ def decode_feature_lines(lines: DataFrame) -> DataFrame:
         return F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T"), raw.try_cast("timestamp"))
 
     return parsed.select(
-        "line_no", F.col("s.ArrDelay").alias("ArrDelay"), instant("CRSArrTime").alias("CRSArrTime"),
+        "line_no", *keep, F.col("s.ArrDelay").alias("ArrDelay"), instant("CRSArrTime").alias("CRSArrTime"),
         instant("CRSDepTime").alias("CRSDepTime"), text("Carrier").alias("Carrier"),
         F.col("s.DayOfMonth").alias("DayOfMonth"), F.col("s.DayOfWeek").alias("DayOfWeek"),
         F.col("s.DayOfYear").alias("DayOfYear"), F.col("s.DepDelay").alias("DepDelay"),
