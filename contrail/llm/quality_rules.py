@@ -113,23 +113,27 @@ def _nearness(distance: Column) -> Column:
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and scaled covariance factor of each ``group`` in ``vectors`` (one row a document)."""
+    """Centre and scaled covariance factor of each ``group`` in ``vectors`` (one row a document).
+
+    What is found per group is written before it is joined back. So Spark knows how small it is and sends it to
+    the documents, instead of bringing all documents of a group together.
+    """
     medians = vectors.groupBy("group").agg(F.struct(
         *[F.percentile(F.round(F.col(x) * 256), F.lit(0.5)).alias(x) for x in _NAMES]).alias("medians"))
     start = F.struct(*[(F.col("medians")[x] / 256).alias(x) for x in _NAMES]).alias("centre")
     factor = F.struct(*[F.lit(FEATURES[_NAMES[i]][1] if i == j else 0.0).alias(f"l{i}{j}")
                         for i in range(len(_NAMES)) for j in range(i + 1)]).alias("factor")
-    estimate = medians.select("group", start, factor)
+    estimate = persisted(medians.select("group", start, factor), "quality-medians")
     for _ in range(CONCENTRATION_STEPS):
         placed = vectors.join(estimate, "group").withColumn("nearness", _nearness(_squared_distance()))
-        limits = placed.groupBy("group").agg(F.percentile("nearness", F.lit(SUPPORT)).alias("limit"))
+        limits = persisted(placed.groupBy("group").agg(F.percentile("nearness", F.lit(SUPPORT)).alias("limit")), "quality-limits")
         near = placed.drop("centre", "factor").join(limits, "group").where("nearness <= limit")
         estimate = persisted(_refit(near), "quality-estimate")
     placed = vectors.join(estimate, "group").withColumn("nearness", _nearness(_squared_distance()))
     # The nearest documents understate the spread; set the median distance to its expected value.
     scale = placed.groupBy("group").agg(F.greatest(F.exp(F.percentile("nearness", F.lit(0.5)) / 64) / _CHI2_MEDIAN,
                                                    F.lit(1.0)).alias("scale"))
-    return estimate.join(scale, "group")
+    return persisted(estimate.join(scale, "group"), "quality-scales")
 
 
 def apply_quality_rules(documents: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source"),
