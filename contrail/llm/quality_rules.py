@@ -149,13 +149,11 @@ def apply_quality_rules(documents: DataFrame, text: str = "text", groups: tuple[
     fails the base rules; null group values form a group of their own; a group without other
     documents keeps them all.
     """
-    with_group = documents.withColumn("_group", F.to_json(F.array(*[F.col(name).cast("string") for name in groups])))
-    columns = documents.columns if carry is None else carry
-    statistics = text_statistics(with_group, text, [*columns, "_group"])
+    group = F.to_json(F.array(*[documents[name].cast("string") for name in groups]))
+    rows = documents.select(documents[text].alias("text"), packed(documents, carry).alias("document"), group.alias("group"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = persisted(statistics.select(
-        F.struct(*[F.col("document")[name].alias(name) for name in columns]).alias("document"),
-        F.col("document._group").alias("group"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    judged = persisted(text_statistics(rows, carry=["document", "group"]).select(
+        "document.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), *[F.expr(expression).alias(name) for name, (expression, _) in FEATURES.items()]),
         "quality-statistics")
     estimates = robust_estimates(judged.where(~F.col("base_failed")).select("group", *_NAMES))

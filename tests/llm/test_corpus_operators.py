@@ -250,6 +250,26 @@ def test_repeated_bytes_match_brute_force(spark, documents, empty):
     assert remove_repeated_bytes(empty).count() == 0
 
 
+def counted(text):
+    """The counts of the quality rules, from their definitions."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    covered = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(5)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered))
+
+
+def test_quality_counts_match_brute_force(spark):
+    texts = [None, "", " \t\n", "one", "a b c d e a b c d e", "a b c d e f a b c d e x b c d e f", "é é é é é é é", "x\nx\n\n \n \nx \nx",
+             "# * $%& |<>\n#", "a\x0bb\x0cc\rd e", SENTENCES[0] * 3, "\n".join(SENTENCES * 2), "a " * 300]
+    names = ["group", "_group", "text_hash", "n_words", "centre", "factor", "scale", "nearness", "word_length", "document"]
+    rows = [(i, text, "en", "s", *names) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{name} string" for name in names))
+    for row in apply_quality_rules(table).collect():
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == counted(row.document.text), row.document.text
+        assert [row.document[name] for name in names] == names
+
+
 def test_quality_rules_reject_the_odd_one(spark, documents, empty):
     rows = [(i, " ".join(SENTENCES[(i + k) % 12] for k in range(3)), "en", "s") for i in range(60)]
     rows += [(100, rows[0][1].replace(" ", "%%% "), "en", "s"), (101, "same words again here now " * 20, "en", "s"), (102, None, None, None)]
