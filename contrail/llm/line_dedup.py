@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.columns import packed
+from contrail.llm.columns import packed, persisted
 
 #: Consecutive lines that are compared together.
 WINDOW_LINES = 3
@@ -37,6 +37,8 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", doc_id: str
                        F.xxhash64(*[F.get("lines", F.col("number") + i)["line"] for i in range(WINDOW_LINES)]).alias("window"),
                        F.get("lines", F.col("number"))["at"].alias("first"),
                        (F.get("lines", F.col("number") + WINDOW_LINES - 1)["at"] + 1).alias("last")))
+    # Hashed once and stored, as both steps below read them.
+    windows = persisted(windows, "line-windows")
     earliest = (windows.groupBy("window").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
                 .where(F.col("earliest") != F.col("latest")).select("window", "earliest"))
     later = (windows.join(earliest, "window").where(F.col("place") != F.col("earliest"))
