@@ -42,6 +42,11 @@ def test_tail_rotations_number_repeated_legs(spark):
         ops.COPY_CHUNK = original
 
 
+def test_past_delays_read_the_history_once(spark, sf_small):
+    read = history.past_delay_features(spark, sf_small).inputFiles()
+    assert read and not [path for path in read if "flight_history" in path]
+
+
 def test_histogram_edges_are_a_parameter(spark):
     from contrail.operators.history import delay_histogram
     df = spark.createDataFrame([(-1.0,), (0.0,), (9.5,), (10.0,), (None,), (99.0,)], "ArrDelay double")
