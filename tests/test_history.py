@@ -47,6 +47,15 @@ def test_past_delays_read_the_history_once(spark, sf_small):
     assert read and not [path for path in read if "flight_history" in path]
 
 
+def _plan(df):
+    """The plan's steps as text, the last to run first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_legs_are_shuffled_once(spark, sf_small):
+    assert _plan(history.tail_rotations(spark, sf_small)).count("Exchange ") == 1
+
+
 def test_histogram_edges_are_a_parameter(spark):
     from contrail.operators.history import delay_histogram
     df = spark.createDataFrame([(-1.0,), (0.0,), (9.5,), (10.0,), (None,), (99.0,)], "ArrDelay double")
