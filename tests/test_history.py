@@ -56,6 +56,10 @@ def test_legs_are_shuffled_once(spark, sf_small):
     assert _plan(history.tail_rotations(spark, sf_small)).count("Exchange ") == 1
 
 
+def test_legs_are_shuffled_once_before_they_are_summed(spark, sf_small):
+    assert _plan(history.tail_delay_propagation(spark, sf_small)).count("Exchange ") == 2  # the second has sums per carrier
+
+
 def test_histogram_edges_are_a_parameter(spark):
     from contrail.operators.history import delay_histogram
     df = spark.createDataFrame([(-1.0,), (0.0,), (9.5,), (10.0,), (None,), (99.0,)], "ArrDelay double")
