@@ -60,6 +60,17 @@ def test_legs_are_shuffled_once_before_they_are_summed(spark, sf_small):
     assert _plan(history.tail_delay_propagation(spark, sf_small)).count("Exchange ") == 2  # the second has sums per carrier
 
 
+def _groups_after_dealing(df):
+    steps = _plan(df)
+    return steps.rindex("Exchange ") > steps.rindex("HashAggregate")
+
+
+def test_distinct_rows_are_grouped_after_dealing(spark, sf_small):
+    from contrail.operators import history as ops
+    from contrail.sources.tables import flights
+    assert _groups_after_dealing(ops.dedupe_flight_history(flights(spark, sf_small)))
+
+
 def test_histogram_edges_are_a_parameter(spark):
     from contrail.operators.history import delay_histogram
     df = spark.createDataFrame([(-1.0,), (0.0,), (9.5,), (10.0,), (None,), (99.0,)], "ArrDelay double")
