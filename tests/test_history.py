@@ -42,11 +42,6 @@ def test_tail_rotations_number_repeated_legs(spark):
         ops.COPY_CHUNK = original
 
 
-def test_past_delays_read_the_history_once(spark, sf_small):
-    read = history.past_delay_features(spark, sf_small).inputFiles()
-    assert read and not [path for path in read if "flight_history" in path]
-
-
 def _plan(df):
     """The plan's steps as text, the last to run first."""
     return df._jdf.queryExecution().executedPlan().toString()
@@ -71,6 +66,15 @@ def test_distinct_rows_are_grouped_after_dealing(spark, sf_small):
     assert _groups_after_dealing(ops.dedupe_flight_history(flights(spark, sf_small)))
 
 
+def test_quality_report_groups_after_dealing(spark, sf_small):
+    assert _groups_after_dealing(history.flight_history_quality_report(spark, sf_small))
+
+
+def test_past_delays_read_the_history_once(spark, sf_small):
+    read = history.past_delay_features(spark, sf_small).inputFiles()
+    assert read and not [path for path in read if "flight_history" in path]
+
+
 def test_histogram_edges_are_a_parameter(spark):
     from contrail.operators.history import delay_histogram
     df = spark.createDataFrame([(-1.0,), (0.0,), (9.5,), (10.0,), (None,), (99.0,)], "ArrDelay double")
