@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.functions.calendar import iso_weekday, parse_iso_date
+from contrail.operators.history import dealt_by_content
 from contrail.operators.outcomes import FLIGHT_KEY
 from contrail.session import fresh_folder
 from contrail.sources.files import list_names, path_exists, write_marker
@@ -43,7 +44,7 @@ def _write_months(rows: DataFrame, root: str) -> None:
 
 def store_history(history: DataFrame, root: str) -> None:
     """Store the distinct rows of a flight history as a new table."""
-    _write_months(history.distinct().select("*", F.lit(None).cast("long").alias("record_id"), F.lit(False).alias("delivered"),
+    _write_months(dealt_by_content(history).distinct().select("*", F.lit(None).cast("long").alias("record_id"), F.lit(False).alias("delivered"),
                                             _month(F.col("FlightDate")).alias("flown_in")), root)
 
 
