@@ -44,6 +44,13 @@ def test_history_of_one_month_has_nothing_to_learn_from(spark, sf_small, tmp_pat
     assert {row.late_probability for row in forecast.forecast_late_arrivals(spark, str(tmp_path)).collect()} == {0.5}
 
 
+def test_distinct_flights_are_stored_for_all_groups(spark, sf_small, tmp_path):
+    month = flights(spark, sf_small).where("FlightDate LIKE '2024-03-%'")
+    month.unionAll(month).write.parquet(f"{tmp_path}/flight_history.parquet")
+    forecast.forecast_late_arrivals(spark, str(tmp_path), f"{tmp_path}/forecast")
+    assert spark.read.parquet(f"{tmp_path}/forecast/flights").count() == month.distinct().count()
+
+
 def test_setting_with_most_correct_rows_is_chosen(spark, sf_small, tmp_path):
     rows = training.tune_delay_classifier(spark, sf_small, str(tmp_path)).collect()
     assert sorted((row.trees, row.depth) for row in rows) == [(20, 5), (20, 10), (50, 5), (50, 10)]
