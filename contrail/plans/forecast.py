@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,6 @@ def forecast_late_arrivals(spark: SparkSession, data_dir: str, root: str | None
     asked, known = features.where(F.col("flown_in") == F.lit(latest)), features.where((F.col("flown_in") < F.lit(latest)) & F.col("arrived"))
     if not known.take(1):
         return asked.select(*FORECAST_COLUMNS, F.lit(NOTHING_KNOWN).alias("late_probability"))
-    fitted = model.fit_forecast(known)
-    fitted.write().overwrite().save(f"{root}/model")
+    model.fit_forecast(known).write().overwrite().save(f"{root}/model")
+    fitted = PipelineModel.load(f"{root}/model")  # without the summary of its training, which would be sent to every task
     return model.late_probability(fitted, asked).select(*FORECAST_COLUMNS, "late_probability")
