@@ -15,12 +15,12 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.columns import persisted
 from contrail.session import fresh_folder
+from contrail.sources.files import open_folder
 
 #: Payloads of fewer bytes are stored again, not replaced by a reference.
 MIN_REVISIT_BYTES = 1000
@@ -31,10 +31,6 @@ _ID = "urn:record:"
 _DATE = "1970-01-01T00:00:00Z"
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri)
-
-
 def _record(row: dict) -> bytes:
     """One WARC record; a revisit keeps the HTTP head with the length of the payload it refers to."""
     payload = b"" if row["refers_to"] is not None else row["payload"]
@@ -91,7 +87,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     writes to a new name, and only names that a finished task has reported are ever read.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(folder)
+        store, root = open_folder(folder)
         store.create_dir(root, recursive=True)
         path = f"{root}/{uuid.uuid4().hex}.warc.gz"
         deflater = zlib.compressobj(_LEVEL, zlib.DEFLATED, _GZIP)
@@ -112,7 +108,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     are written beside each archive, to a file with the ending ``.index``.
     """
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = _open_folder(folder)
+        store, _ = open_folder(folder)
         for path in (value.as_py() for batch in batches for value in batch.column("path")):
             target = f"{path.removesuffix('.warc.gz')}-{uuid.uuid4().hex}.members.warc.gz"
             offset, places = 0, []
@@ -156,7 +152,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                        + [("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = _open_folder(folder)
+        store, _ = open_folder(folder)
         current, source = None, None
         for batch in batches:
             rows, size = [], 0
