@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import history
 from contrail.plans import daily, exports, requests, training
+from contrail.sources import keyed_table
 from contrail.sources.connectors import Store
 from contrail.sources.tables import read_table
 
@@ -48,3 +49,12 @@ def test_replaced_day_without_rows_becomes_empty(spark, tmp_path):
     daily._replace_days(rows, root, "2025-01-01", "2025-01-02")
     daily._replace_days(rows.where("n = 2"), root, "2025-01-01", "2025-01-02")
     assert [row.n for row in spark.read.parquet(root).collect()] == [2]
+
+
+def test_published_days_are_stored_in_few_files(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id AS _id", "date_add(DATE '2025-01-01', int(id % 2)) AS day")
+    root = f"{tmp_path}/collection"
+    assert keyed_table.insert_new(spark, root, rows, ["_id"], partition_by="day") == 2000
+    assert keyed_table.insert_new(spark, root, rows, ["_id"], partition_by="day") == 0
+    assert len(spark.read.parquet(root).inputFiles()) == 2
+    assert sorted(row._id for row in spark.read.parquet(root).collect()) == list(range(2000))
